@@ -1,46 +1,86 @@
 """The stored trade graph: a vertex table and an edge table in Parquet.
 
-``vertices/`` holds ``code, loaded_at`` and ``edges/`` holds the stored edge
+``vertices/`` holds ``code, loaded_at``; the edge table holds the stored edge
 columns plus ``loaded_at``. Two tables cannot commit together, so every load
 writes new vertices before edges: a failure never leaves an edge whose
 endpoints are missing. Retried edge appends duplicate rows, as any append-only
-store does; ``repeated_edges`` finds them and ``upsert`` replaces by id.
-Rows with a null endpoint go to ``quarantine/<name>/``.
+store does; ``repeated_edges`` finds them and :meth:`GraphStore.upsert_edges`
+replaces rows by id.
+
+The edge table is kept in numbered generations ``edges/g=NNNNNN``, each made
+of load folders ``load=NAME``. An append writes a new load folder of the
+current generation; appending again under the same name replaces that load,
+so a retried load with a fixed name (such as a stream's batch id) is written
+once. A rewrite (replace or upsert) writes the next generation and then a
+``_COMMITTED`` marker; the current generation is the highest one with a
+marker. A rewrite stopped midway therefore leaves the previous generation
+current, and rerunning it writes the same generation again. Rows with a null
+endpoint go to ``quarantine/<name>/``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.operators.graph import new_vertices
+from tradeflow.operators.graph import new_vertices, upsert_edges
 from tradeflow.schemas import STORED_EDGES
+from tradeflow.session import list_dirs, path_exists, write_text_file
 
 
 class GraphStore:
-    """A graph kept as two Parquet tables under ``path``."""
+    """A graph kept as Parquet tables under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    # -- locations -------------------------------------------------------------
     @property
     def vertices_path(self) -> str:
         return f"{self.path}/vertices"
 
+    def _generation_path(self, number: int) -> str:
+        return f"{self.path}/edges/g={number:06d}"
+
+    def _current_generation(self) -> int:
+        finished = [
+            int(name.split("=", 1)[1])
+            for name in list_dirs(self.spark, f"{self.path}/edges")
+            if name.startswith("g=")
+            and path_exists(self.spark, f"{self.path}/edges/{name}/_COMMITTED")
+        ]
+        return max(finished, default=0)
+
     @property
     def edges_path(self) -> str:
-        return f"{self.path}/edges"
+        """Folder of the current edge generation."""
+        return self._generation_path(self._current_generation())
 
     def quarantine_path(self, name: str) -> str:
         return f"{self.path}/quarantine/{name}"
 
+    def table_path(self, name: str) -> str:
+        return f"{self.path}/tables/{name}"
+
+    # -- reads ---------------------------------------------------------------
     def vertices(self) -> DataFrame:
         return self.spark.read.parquet(self.vertices_path)
 
     def edges(self) -> DataFrame:
-        return self.spark.read.parquet(self.edges_path)
+        """The edges of the current generation, all loads together."""
+        cols = STORED_EDGES.fieldNames() + ["loaded_at"]
+        return self.spark.read.parquet(self.edges_path).select(*cols)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.table_path(name))
 
+    def quarantined(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.quarantine_path(name))
+
+    # -- writes --------------------------------------------------------------
     @staticmethod
     def _stamp(df: DataFrame) -> DataFrame:
         if "loaded_at" in df.columns:
@@ -52,25 +92,50 @@ class GraphStore:
         return self._stamp(edges).select(*cols, F.col("loaded_at").cast("timestamp"))
 
     def replace(self, vertices: DataFrame, edges: DataFrame) -> None:
-        """Overwrite the vertex table, then the edge table."""
-        self._stamp(vertices.select("code", *[c for c in ["loaded_at"] if c in vertices.columns])).write.mode(
-            "overwrite"
-        ).parquet(self.vertices_path)
-        self._edge_columns(edges).write.mode("overwrite").parquet(self.edges_path)
+        """Overwrite the vertex table, then write the edges as the next generation."""
+        keep = ["code"] + [c for c in ["loaded_at"] if c in vertices.columns]
+        self._stamp(vertices.select(*keep)).write.mode("overwrite").parquet(self.vertices_path)
+        self._write_generation(self._edge_columns(edges))
+
+    def _write_generation(self, edges: DataFrame) -> None:
+        target = self._generation_path(self._current_generation() + 1)
+        edges.write.mode("overwrite").parquet(f"{target}/load=base")
+        marker = f"{target}/_COMMITTED"
+        if not path_exists(self.spark, marker):
+            write_text_file(self.spark, marker, "")
 
     def merge_vertices(self, edges: DataFrame) -> None:
         """Append the endpoint codes of ``edges`` that are not stored yet."""
         fresh = new_vertices(self.vertices(), edges)
         self._stamp(fresh).write.mode("append").parquet(self.vertices_path)
 
-    def append_edges(self, edges: DataFrame) -> None:
-        """Append edges with a load time; call :meth:`merge_vertices` first."""
-        self._edge_columns(edges).write.mode("append").parquet(self.edges_path)
+    def append_edges(self, edges: DataFrame, load: str | None = None) -> None:
+        """Append edges with a load time as the load ``load``; call :meth:`merge_vertices` first.
+
+        Without a name the load gets a new one; with a name, an earlier load
+        of that name is replaced, so retrying it does not double its rows.
+        """
+        name = load or uuid.uuid4().hex
+        self._edge_columns(edges).write.mode("overwrite").parquet(f"{self.edges_path}/load={name}")
 
-    def load(self, edges: DataFrame) -> None:
+    def load(self, edges: DataFrame, load: str | None = None) -> None:
         """Merge the endpoints as vertices, then append the edges."""
         self.merge_vertices(edges)
-        self.append_edges(edges)
+        self.append_edges(edges, load)
+
+    def upsert_edges(self, updates: DataFrame) -> None:
+        """Replace stored edges by ``edge_id`` with ``updates`` (one row per id), vertices first.
+
+        The merged table is the next generation; the current one is read,
+        never modified, so the merge can be rerun after a stop.
+        """
+        self.merge_vertices(updates)
+        merged = upsert_edges(self.edges(), self._edge_columns(updates))
+        self._write_generation(merged)
+
+    def append_rows(self, rows: DataFrame, name: str) -> None:
+        """Append rows to a side table of the store (such as priced edges read from files)."""
+        self._stamp(rows).write.mode("append").parquet(self.table_path(name))
 
     def quarantine(self, rows: DataFrame, name: str) -> None:
         """Append rows an import refused, for repair."""
