@@ -279,7 +279,11 @@ UPSERT_GRAPH_EDGES_SQL = """
 WITH latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC NULLS LAST,
-                                 price DESC NULLS LAST, quantity DESC NULLS LAST) AS rn
+                                 price DESC NULLS LAST, quantity DESC NULLS LAST,
+                                 origin DESC NULLS LAST, destination DESC NULLS LAST,
+                                 description DESC NULLS LAST, unit DESC NULLS LAST,
+                                 product_category DESC NULLS LAST,
+                                 transaction_date DESC NULLS LAST) AS rn
     FROM (SELECT DISTINCT * FROM trade_rows)
   ) WHERE rn = 1 AND origin IS NOT NULL AND destination IS NOT NULL
 )

@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file (not a folder) on its file system."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     fs, hpath = _fs_path(spark, path)

@@ -21,21 +21,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeflow.operators import transactions as T
 from tradeflow.operators.edges import prepare_edges
-from tradeflow.session import list_dirs, new_state_dir, path_exists, write_text_file
+from tradeflow.session import is_file, list_dirs, new_state_dir, path_exists, write_text_file
 from tradeflow.sources.graph_store import GraphStore
 
 PAIR = ["origin", "destination"]
 
 
 def read_arriving(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """A stream of the Parquet files under ``path``, oldest files first."""
+    """A stream of the Parquet files of ``path``, oldest files first.
+
+    ``path`` is a folder that files arrive in, or one Parquet file; a file is
+    streamed as the files of its folder that carry its name.
+    """
     schema = spark.read.parquet(path).schema
-    return (
+    reader = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .option("latestFirst", "false")
-        .parquet(path)
     )
+    if is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
