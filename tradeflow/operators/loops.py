@@ -262,7 +262,11 @@ class _PathSearch:
             cond = cond & (F.col("_e_dest") == F.col("start"))
         joined = frontier.join(e, cond)
         closed = F.col("_e_dest") == F.col("start")
-        keep_open = ~closed & ~F.array_contains(F.col("steps.vertex"), F.col("_e_dest"))
+        keep_open = (
+            ~closed
+            & (F.col("_e_dest") != F.col("_e_origin"))
+            & ~F.array_contains(F.col("steps.vertex"), F.col("_e_dest"))
+        )
         if self.loops_only:
             keep_open = keep_open & (F.col("_e_price") < F.col("bound"))
             if last:
