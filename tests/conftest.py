@@ -7,11 +7,14 @@ folder only because a local test has no shared cluster folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 def _session() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="tradeflow-test-")
