@@ -191,16 +191,18 @@ def test_results_do_not_depend_on_partitioning(spark):
 def test_path_counts_per_hop(spark):
     counts = {r["hops"]: (r["open_paths"], r["loops"]) for r in
               path_counts_by_hop(edges_of(spark, "AB1 BC2 CA3")).collect()}
-    assert counts == {1: (3, 0), 2: (1, 0), 3: (0, 1)}
+    # Hop 2: A-B-C (1, 2) and B-C-A (2, 3) are open; C-A-B fails (3 > 1). Hop 3: A-B-C-A closes.
+    assert counts == {1: (3, 0), 2: (2, 0), 3: (0, 1)}
 
 
 def test_loop_reports(spark):
+    # Loops: A-B-A at (1, 5) and at (4, 5), A-B-C-A at (1, 2, 3), B-C-A-B at (2, 3, 4).
     loops = find_loops(edges_of(spark, "AB1 BC2 CA3 AB4 BA5"))
-    assert {r["hops"]: r["loops"] for r in loop_length_histogram(loops).collect()} == {2: 1, 3: 1}
+    assert {r["hops"]: r["loops"] for r in loop_length_histogram(loops).collect()} == {2: 2, 3: 2}
     part = {r["code"]: (r["loops"], r["starts"]) for r in loop_participation(loops).collect()}
-    assert part == {"A": (2, 2), "B": (2, 0), "C": (1, 0)}
+    assert part == {"A": (4, 3), "B": (4, 1), "C": (2, 0)}
     through = loops_through(loops, "C").collect()
-    assert [(r["hops"], r["position"]) for r in through] == [(3, 3)]
+    assert sorted((r["hops"], r["position"]) for r in through) == [(3, 2), (3, 3)]
 
 
 def test_report_line_format(spark):

@@ -34,7 +34,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -218,17 +218,14 @@ class _PathSearch:
         if done is None:
             path = f"{self.state}/edges/{uuid.uuid4().hex}"
             loop_edges(edges).write.parquet(path)
-            stats = self.spark.read.parquet(path).agg(
-                F.count(F.lit(1)).alias("n")
-            ).first()
-            out_degree = (
+            stats = (
                 self.spark.read.parquet(path)
                 .groupBy("origin")
                 .count()
-                .agg(F.max("count"))
-                .first()[0]
+                .agg(F.sum("count").alias("n"), F.max("count").alias("d"))
+                .first()
             )
-            done = {"path": path, "rows": int(stats["n"]), "max_out_degree": int(out_degree or 0)}
+            done = {"path": path, "rows": int(stats["n"] or 0), "max_out_degree": int(stats["d"] or 0)}
             self._commit("edges", done)
         self.max_out_degree = done["max_out_degree"]
         return self.spark.read.parquet(done["path"])
@@ -304,6 +301,31 @@ class _PathSearch:
                 "sample fewer edges or raise the limit"
             )
 
+    def _write_hop(self, frame: DataFrame, path: str) -> dict:
+        """Write one hop and return its ``open_paths`` and ``loops`` counts.
+
+        The counts are observed while the hop is written. The observation sits
+        in the writing (result) stage, whose tasks each merge their metrics
+        once, so a retried task is not counted twice. Should the metrics be
+        missing, the written table is counted instead.
+        """
+        seen = Observation(f"hop-{uuid.uuid4().hex}")
+        frame.observe(
+            seen,
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(F.col("closed").cast("long")), F.lit(0)).alias("loops"),
+        ).write.partitionBy("closed").parquet(path)
+        metrics = seen.get
+        if metrics.get("rows") is not None and metrics.get("loops") is not None:
+            rows, loops = int(metrics["rows"]), int(metrics["loops"])
+            return {"open_paths": rows - loops, "loops": loops}
+        written = self.spark.read.schema(_HOP_SCHEMA).parquet(path)
+        counts = {
+            bool(r["closed"]): int(r["n"])
+            for r in written.groupBy("closed").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        return {"open_paths": counts.get(False, 0), "loops": counts.get(True, 0)}
+
     def run(self, edges: DataFrame) -> SearchResult:
         self._check_params()
         edges = self._materialize_edges(edges)
@@ -318,17 +340,7 @@ class _PathSearch:
                 if hop > 1:
                     self._guard(hop, frontier, frontier_rows, edges, frame)
                 path = f"{self.state}/hops/{hop:05d}/{uuid.uuid4().hex}"
-                frame.write.partitionBy("closed").parquet(path)
-                written = self.spark.read.schema(_HOP_SCHEMA).parquet(path)
-                counts = {
-                    bool(r["closed"]): int(r["n"])
-                    for r in written.groupBy("closed").agg(F.count(F.lit(1)).alias("n")).collect()
-                }
-                done = {
-                    "path": path,
-                    "open_paths": counts.get(False, 0),
-                    "loops": counts.get(True, 0),
-                }
+                done = {"path": path, **self._write_hop(frame, path)}
                 if hop == 1 and done["open_paths"] > self.max_paths:
                     raise PathLimitExceeded(
                         f"hop 1 has {done['open_paths']} open paths, above max_paths={self.max_paths}"

@@ -187,22 +187,28 @@ def estimate_loop_count(
             [], "hops int, samples int, fraction double, sampled_loops double, estimated_loops double"
         )
     fraction = min(1.0, mean_out_degree * v / m)
-    per_seed = []
-    for seed in range(1, samples + 1):
-        sample = sample_by_key(usable, key, fraction, seed)
-        counts = search_loops(sample, max_paths=max_paths).loops().groupBy("hops").count()
-        per_seed.append(counts.withColumn("seed", F.lit(seed)))
-    all_counts = per_seed[0]
-    for frame in per_seed[1:]:
-        all_counts = all_counts.unionByName(frame)
-    return all_counts.groupBy("hops").agg(
-        (F.sum("count") / F.lit(samples)).alias("sampled_loops")
-    ).select(
-        F.col("hops").cast("int"),
-        F.lit(samples).alias("samples"),
-        F.lit(fraction).alias("fraction"),
-        "sampled_loops",
-        (F.col("sampled_loops") / F.pow(F.lit(fraction), F.col("hops"))).alias("estimated_loops"),
+    # All samples are searched at once: each sample's vertices are keyed by its
+    # seed ("seed:code"), so paths of different samples never meet, and the
+    # per-hop loop counts of the one search are the sums over the samples.
+    def tagged(seed: int) -> DataFrame:
+        prefix = F.lit(f"{seed}:")
+        return sample_by_key(usable, key, fraction, seed).select(
+            F.concat(prefix, F.col("origin").cast("string")).alias("origin"),
+            F.concat(prefix, F.col("destination").cast("string")).alias("destination"),
+            "price",
+            "quantity",
+        )
+
+    union = tagged(1)
+    for seed in range(2, samples + 1):
+        union = union.unionByName(tagged(seed))
+    counts = [(c.hops, c.loops) for c in search_loops(union, max_paths=max_paths).counts if c.loops > 0]
+    rows = [
+        (hops, samples, fraction, loops / samples, loops / samples / fraction**hops)
+        for hops, loops in counts
+    ]
+    return spark.createDataFrame(
+        rows, "hops int, samples int, fraction double, sampled_loops double, estimated_loops double"
     )
 
 
