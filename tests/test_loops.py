@@ -18,7 +18,7 @@ from tradeflow.operators.loops import (
     path_counts_by_hop,
     search_loops,
 )
-from tradeflow.plans.loops import loop_length_histogram, loop_participation, loops_through
+from tradeflow.plans.loops import loop_length_histogram, loop_markups, loop_participation, loops_through
 
 EDGE_SCHEMA = "origin string, destination string, price decimal(18,2), quantity bigint"
 
@@ -209,3 +209,68 @@ def test_report_line_format(spark):
     rows = [("FRA", "DEU", decimal.Decimal("1.50"), 10), ("DEU", "FRA", decimal.Decimal("2.00"), 7)]
     lines = find_loops(spark.createDataFrame(rows, EDGE_SCHEMA)).select(loop_line("steps")).collect()
     assert [r[0] for r in lines] == ["FRA (1.5, 10) -> DEU (2.0, 7) -> FRA"]
+
+
+def test_loop_markups_hand_case(spark):
+    rows = [
+        ("A", "B", decimal.Decimal("1.50"), 10),
+        ("B", "C", decimal.Decimal("2.00"), None),
+        ("C", "A", decimal.Decimal("3.00"), 4),
+        ("B", "A", decimal.Decimal("2.50"), 7),
+    ]
+    got = {
+        "-".join(s["vertex"] for s in r["steps"]): (r["first_price"], r["last_price"], round(r["markup"], 6),
+                                                    r["bottleneck_quantity"])
+        for r in loop_markups(find_loops(spark.createDataFrame(rows, EDGE_SCHEMA))).collect()
+    }
+    assert got == {
+        "A-B": (decimal.Decimal("1.50"), decimal.Decimal("2.50"), round(2.5 / 1.5, 6), 7),
+        "A-B-C": (decimal.Decimal("1.50"), decimal.Decimal("3.00"), 2.0, 4),
+    }
+
+
+def brute_markups(edges):
+    """(loop word, markup, smallest quantity) of every loop, by depth-first search."""
+    found = Counter()
+
+    def walk(path):
+        last = edges[path[-1]]
+        start = edges[path[0]][0]
+        for i, e in enumerate(edges):
+            if e[0] != last[1] or e[2] <= last[2]:
+                continue
+            if e[1] == start:
+                steps = [edges[j] for j in path + [i]]
+                word = "-".join([x[0] for x in steps] + [start])
+                qs = [x[3] for x in steps if x[3] is not None]
+                found[(word, round(steps[-1][2] / steps[0][2], 6), min(qs) if qs else None)] += 1
+                continue
+            if e[1] in {edges[j][0] for j in path} or e[1] == e[0]:
+                continue
+            walk(path + [i])
+
+    for i, e in enumerate(edges):
+        if e[2] > 0 and e[0] != e[1]:
+            walk([i])
+    return found
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from("ABCD"),
+            st.sampled_from("ABCD"),
+            st.integers(0, 6),
+            st.one_of(st.none(), st.integers(-3, 9)),
+        ),
+        max_size=12,
+    )
+)
+def test_loop_markups_match_brute_force(spark, raw):
+    rows = [(a, b, decimal.Decimal(p), q) for a, b, p, q in raw]
+    got = Counter(
+        ("-".join([s["vertex"] for s in r["steps"]] + [r["start"]]), round(r["markup"], 6), r["bottleneck_quantity"])
+        for r in loop_markups(find_loops(spark.createDataFrame(rows, EDGE_SCHEMA))).collect()
+    )
+    assert got == brute_markups(raw)

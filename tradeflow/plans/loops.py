@@ -152,6 +152,45 @@ def loop_participation(loops: DataFrame) -> DataFrame:
     )
 
 
+def loop_markups(loops: DataFrame) -> DataFrame:
+    """Per loop: opening and closing unit price, their ratio, and the smallest quantity along it.
+
+    ``markup`` is ``last_price / first_price``: how much dearer the last
+    trade of the round is than the first. ``bottleneck_quantity`` is the
+    smallest non-null quantity of the loop's edges, the volume the whole round
+    could carry. Computed per row from the step array, with no shuffle.
+    """
+    first = F.element_at(F.col("steps"), 1).getField("price")
+    last = F.element_at(F.col("steps"), -1).getField("price")
+    return loops.select(
+        "start",
+        "hops",
+        "steps",
+        first.alias("first_price"),
+        last.alias("last_price"),
+        (last.cast("double") / first.cast("double")).alias("markup"),
+        F.array_min(F.col("steps.quantity")).alias("bottleneck_quantity"),
+    )
+
+
+def sampled_loop_markups(
+    spark: SparkSession, tables_dir: str, mean_out_degree: float = 2.0, seed: int = 9
+) -> DataFrame:
+    """Markups of the loops on a hash sample of the edge files sized to a mean out-degree.
+
+    The fraction is chosen so the sampled graph has about ``mean_out_degree``
+    edges per origin, which keeps the search small at any scale while the
+    number of sampled edges follows the number of vertices.
+    """
+    edges = read_table(spark, tables_dir, "price_edges").where(
+        F.col("origin").isNotNull() & F.col("destination").isNotNull() & F.col("price").isNotNull()
+    )
+    stats = edges.agg(F.count(F.lit(1)).alias("m"), F.countDistinct("origin").alias("v")).first()
+    fraction = fraction_for_degree(int(stats["m"]), int(stats["v"]), mean_out_degree)
+    sampled = sample_by_key(edges, batch_line_key(), fraction, seed)
+    return loop_markups(find_loops(sampled))
+
+
 def sampled_loop_participation(
     spark: SparkSession, tables_dir: str, fraction: float = 0.001, seed: int = 9
 ) -> DataFrame:
