@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeflow.functions.sampling import batch_line_key
 from tradeflow.plans.loops import estimate_loop_count
-from tradeflow.plans.trades import approx_pair_price_quantiles, approx_partner_counts
+from tradeflow.plans.trades import approx_pair_price_quantiles, approx_partner_counts, corridor_price_drift
 
 UNIT = "CAST(printf('%.2f', CAST(price AS DOUBLE) / quantity) AS DECIMAL(18,2))"
 
@@ -85,3 +85,34 @@ def test_estimate_is_close_on_many_disjoint_loops(spark):
 def test_empty_edges_estimate_nothing(spark):
     est = estimate_loop_count(_edges(spark, []).where(F.lit(False)), batch_line_key())
     assert est.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_price_drift(spark, data_dir, folder):
+    tables = os.path.join(data_dir, folder)
+    prices = defaultdict(list)
+    for o, d, m, p in duckdb.sql(
+        f"SELECT origin, destination, CAST(date_trunc('month', transaction_date) AS DATE), {UNIT} "
+        f"FROM '{tables}/trade_rows.parquet' WHERE origin IS NOT NULL AND destination IS NOT NULL "
+        "AND price IS NOT NULL AND quantity IS NOT NULL AND quantity <> 0 AND transaction_date IS NOT NULL"
+    ).fetchall():
+        prices[(o, d, m)].append(p)
+    got = corridor_price_drift(spark, tables).collect()
+    assert {(r.origin, r.destination, r.month) for r in got} == set(prices)
+    months = defaultdict(list)
+    for r in got:
+        months[(r.origin, r.destination)].append(r)
+        values = sorted(prices[(r.origin, r.destination, r.month)])
+        n = len(values)
+        assert r.n == n
+        rank = math.ceil(0.5 * n)
+        slack = max(1, math.ceil(0.01 * n))
+        lo = values.index(r.median_price) + 1
+        hi = n - values[::-1].index(r.median_price)
+        assert lo - slack <= rank <= hi + slack
+    for rows in months.values():
+        rows.sort(key=lambda r: r.month)
+        assert rows[0].prev_month is None and rows[0].change is None
+        for before, now in zip(rows, rows[1:]):
+            assert now.prev_month == before.month
+            assert now.change == now.median_price - before.median_price

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.pricing import unit_price
 from tradeflow.operators import countries as C
 from tradeflow.operators import transactions as T
 from tradeflow.operators.edges import (
     corridor_summary as corridor_summary_of,
+    monthly_price_drift,
     number_within_pair,
     pair_price_lists as pair_price_lists_of,
     pair_price_quantiles,
@@ -59,6 +61,17 @@ def approx_pair_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return pair_price_quantiles(prepare_edges(rows))
 
 
+def corridor_price_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per directed pair and month: trades, approximate median unit price, and change from the previous month."""
+    edges = T.drop_zero_quantity(trade_rows(spark, tables_dir)).select(
+        "origin",
+        "destination",
+        unit_price("price", "quantity").alias("price"),
+        F.col("transaction_date").alias("date"),
+    )
+    return monthly_price_drift(edges)
+
+
 def corridor_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, quantity, value and unit-price range per directed pair."""
     return corridor_summary_of(trade_rows(spark, tables_dir))
