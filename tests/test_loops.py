@@ -274,3 +274,30 @@ def test_loop_markups_match_brute_force(spark, raw):
         for r in loop_markups(find_loops(spark.createDataFrame(rows, EDGE_SCHEMA))).collect()
     )
     assert got == brute_markups(raw)
+
+
+def test_same_loops_with_and_without_broadcast_edges(spark):
+    from tradeflow.session import broadcast_threshold
+
+    df = edges_of(spark, "AB1 BC2 CA3 AB4 BA5 CB6 BD7 DA8 AC9 DC3 CD4")
+    with_broadcast = loop_words(find_loops(df))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert broadcast_threshold(spark) == -1
+        shuffled = loop_words(find_loops(df))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert shuffled == with_broadcast and sum(shuffled.values()) > 0
+
+
+def test_broadcast_threshold_units(spark):
+    from tradeflow.session import broadcast_threshold
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for text, value in [("10MB", 10 << 20), ("2048", 2048), ("512k", 512 << 10), ("1g", 1 << 30)]:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+            assert broadcast_threshold(spark) == value
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -31,6 +31,7 @@ of average out-degree ``d``, so callers keep ``d`` small with a hash sample.
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from dataclasses import dataclass, field
 
@@ -40,6 +41,8 @@ from pyspark.sql import types as T
 
 from tradeflow.schemas import LOOPS, PATHS, PRICE
 from tradeflow.session import (
+    broadcast_threshold,
+    content_bytes,
     new_state_dir,
     path_exists,
     read_text_file,
@@ -48,6 +51,9 @@ from tradeflow.session import (
 
 DEFAULT_MAX_PATHS = 50_000_000
 
+# Join output rows one task should produce when the frontier is spread out.
+ROWS_PER_TASK = 250_000
+
 _HOP_SCHEMA = T.StructType(
     list(PATHS.fields)
     + [T.StructField("bound", PRICE), T.StructField("closed", T.BooleanType())]
@@ -222,16 +228,44 @@ class _PathSearch:
                 self.spark.read.parquet(path)
                 .groupBy("origin")
                 .count()
-                .agg(F.sum("count").alias("n"), F.max("count").alias("d"))
+                .agg(
+                    F.sum("count").alias("n"),
+                    F.max("count").alias("d"),
+                    F.count(F.lit(1)).alias("v"),
+                )
                 .first()
             )
-            done = {"path": path, "rows": int(stats["n"] or 0), "max_out_degree": int(stats["d"] or 0)}
+            done = {
+                "path": path,
+                "rows": int(stats["n"] or 0),
+                "max_out_degree": int(stats["d"] or 0),
+                "origins": int(stats["v"] or 0),
+                "bytes": content_bytes(self.spark, path),
+            }
             self._commit("edges", done)
         self.max_out_degree = done["max_out_degree"]
+        self.mean_out_degree = done["rows"] / max(1, done.get("origins", 1))
+        limit = broadcast_threshold(self.spark)
+        self.broadcast_edges = "bytes" in done and 0 <= done["bytes"] <= limit
         return self.spark.read.parquet(done["path"])
 
+    def _spread(self, frontier: DataFrame, frontier_rows: int) -> DataFrame:
+        """Spread the frontier over tasks sized to the expected join output.
+
+        Used only with broadcast edges: the join then runs where the frontier
+        lies, and a hop table of a few files would otherwise leave one task to
+        produce every extended path. Round-robin repartitioning also splits
+        the paths of a hot head over many tasks.
+        """
+        expected = frontier_rows * max(1.0, self.mean_out_degree)
+        cap = 4 * self.spark.sparkContext.defaultParallelism
+        tasks = max(1, min(cap, math.ceil(expected / ROWS_PER_TASK)))
+        return frontier.repartition(tasks)
+
     # -- the search -----------------------------------------------------------
-    def _hop_frame(self, hop: int, frontier: DataFrame | None, edges: DataFrame) -> DataFrame:
+    def _hop_frame(
+        self, hop: int, frontier: DataFrame | None, edges: DataFrame, frontier_rows: int = 0
+    ) -> DataFrame:
         if hop == 1:
             paths = seed_paths(edges)
             if self.loops_only:
@@ -253,6 +287,11 @@ class _PathSearch:
             F.col("price").alias("_e_price"),
             F.col("quantity").alias("_e_qty"),
         )
+        if self.broadcast_edges:
+            # The edge table measured on storage is under the session's
+            # broadcast threshold, so every task gets a copy of it.
+            frontier = self._spread(frontier, frontier_rows)
+            e = F.broadcast(e)
         last = self.max_hops is not None and hop == self.max_hops
         cond = (F.col("head") == F.col("_e_origin")) & (F.col("_e_price") > F.col("last_price"))
         if last and self.loops_only:
@@ -336,7 +375,7 @@ class _PathSearch:
         while self.max_hops is None or hop <= self.max_hops:
             done = self._done(f"hop-{hop:05d}")
             if done is None:
-                frame = self._hop_frame(hop, frontier, edges)
+                frame = self._hop_frame(hop, frontier, edges, frontier_rows)
                 if hop > 1:
                     self._guard(hop, frontier, frontier_rows, edges, frame)
                 path = f"{self.state}/hops/{hop:05d}/{uuid.uuid4().hex}"
