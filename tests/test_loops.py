@@ -18,7 +18,13 @@ from tradeflow.operators.loops import (
     path_counts_by_hop,
     search_loops,
 )
-from tradeflow.plans.loops import loop_length_histogram, loop_markups, loop_participation, loops_through
+from tradeflow.plans.loops import (
+    loop_corridors,
+    loop_length_histogram,
+    loop_markups,
+    loop_participation,
+    loops_through,
+)
 
 EDGE_SCHEMA = "origin string, destination string, price decimal(18,2), quantity bigint"
 
@@ -301,3 +307,19 @@ def test_broadcast_threshold_units(spark):
             assert broadcast_threshold(spark) == value
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@settings(max_examples=10, deadline=None)
+@given(edge_lists)
+def test_loop_corridors_match_brute_force(spark, raw):
+    rows = [(a, b, decimal.Decimal(p), 1) for a, b, p in raw]
+    got = {
+        (r["origin"], r["destination"]): r["loops"]
+        for r in loop_corridors(find_loops(spark.createDataFrame(rows, EDGE_SCHEMA))).collect()
+    }
+    want = Counter()
+    for word, n in brute_loops(raw).items():
+        vertices = word.split("-")
+        for a, b in zip(vertices, vertices[1:]):
+            want[(a, b)] += n
+    assert got == dict(want)

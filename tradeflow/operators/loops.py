@@ -260,6 +260,8 @@ class _PathSearch:
         expected = frontier_rows * max(1.0, self.mean_out_degree)
         cap = 4 * self.spark.sparkContext.defaultParallelism
         tasks = max(1, min(cap, math.ceil(expected / ROWS_PER_TASK)))
+        if tasks == 1:
+            return frontier
         return frontier.repartition(tasks)
 
     # -- the search -----------------------------------------------------------

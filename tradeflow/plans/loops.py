@@ -182,13 +182,41 @@ def sampled_loop_markups(
     edges per origin, which keeps the search small at any scale while the
     number of sampled edges follows the number of vertices.
     """
+    return loop_markups(sampled_out_degree_loops(spark, tables_dir, mean_out_degree, seed))
+
+
+def sampled_out_degree_loops(
+    spark: SparkSession, tables_dir: str, mean_out_degree: float = 2.0, seed: int = 9
+) -> DataFrame:
+    """Loops of the edge files on a hash sample with about ``mean_out_degree`` edges per origin."""
     edges = read_table(spark, tables_dir, "price_edges").where(
         F.col("origin").isNotNull() & F.col("destination").isNotNull() & F.col("price").isNotNull()
     )
     stats = edges.agg(F.count(F.lit(1)).alias("m"), F.countDistinct("origin").alias("v")).first()
     fraction = fraction_for_degree(int(stats["m"]), int(stats["v"]), mean_out_degree)
-    sampled = sample_by_key(edges, batch_line_key(), fraction, seed)
-    return loop_markups(find_loops(sampled))
+    return find_loops(sample_by_key(edges, batch_line_key(), fraction, seed))
+
+
+def loop_corridors(loops: DataFrame) -> DataFrame:
+    """Per directed pair, the number of loops that trade along it.
+
+    Step ``i`` of a loop trades from its vertex to the next step's vertex; the
+    last step trades back to the start. A simple loop leaves each vertex once,
+    so it uses a pair at most once; loops over parallel edges count apart.
+    """
+    vertices = F.col("steps.vertex")
+    following = F.concat(F.slice(vertices, 2, F.col("hops") - 1), F.array(F.col("start")))
+    legs = loops.select(
+        F.explode(F.arrays_zip(vertices.alias("origin"), following.alias("destination"))).alias("_leg")
+    ).select(F.col("_leg.origin").alias("origin"), F.col("_leg.destination").alias("destination"))
+    return legs.groupBy("origin", "destination").agg(F.count(F.lit(1)).cast("bigint").alias("loops"))
+
+
+def sampled_loop_corridors(
+    spark: SparkSession, tables_dir: str, mean_out_degree: float = 2.0, seed: int = 9
+) -> DataFrame:
+    """Loops per directed pair on the edge-file sample sized to a mean out-degree."""
+    return loop_corridors(sampled_out_degree_loops(spark, tables_dir, mean_out_degree, seed))
 
 
 def sampled_loop_participation(
