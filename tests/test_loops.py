@@ -323,3 +323,13 @@ def test_loop_corridors_match_brute_force(spark, raw):
         for a, b in zip(vertices, vertices[1:]):
             want[(a, b)] += n
     assert got == dict(want)
+
+
+def test_same_loops_when_the_frontier_is_spread_over_many_tasks(spark, monkeypatch):
+    import tradeflow.operators.loops as search
+
+    df = edges_of(spark, "AB1 BC2 CA3 AB4 BA5 CB6 BD7 DA8 AC9 DC3 CD4")
+    single = loop_words(find_loops(df))
+    monkeypatch.setattr(search, "ROWS_PER_TASK", 1)
+    spread = loop_words(find_loops(df))
+    assert spread == single and sum(spread.values()) > 0
