@@ -180,8 +180,9 @@ def find_benchmark_passages(
     item_text_column: str = "text",
     width: int = 5,
     threshold: float = 0.8,
+    output: str = "leaks",
 ) -> DataFrame:
-    """``docs`` with the column ``leaks``: the benchmark items that each text holds.
+    """``docs`` with the column ``output`` (new or replaced): the benchmark items that each text holds.
 
     An item counts as held where a passage has at least ``threshold`` of its
     weighted ``width``-word shingles; case and punctuation don't matter. Each
@@ -193,7 +194,7 @@ def find_benchmark_passages(
     passes = []
     while items := [tuple(row) for row in islice(rows, PASS_ITEMS)]:
         passes.append(_search_pass(items, width, threshold)(F.col(text_column)))
-    return docs.withColumn("leaks", F.concat(*passes) if passes else F.array().cast(FOUND))
+    return docs.withColumn(output, F.concat(*passes) if passes else F.array().cast(FOUND))
 
 
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:

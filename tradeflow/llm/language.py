@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tradeflow.llm.convnet import ByteConvNet
+from tradeflow.llm.staging import free_name
 from tradeflow.plans.tables import read_table
 
 WINDOW = 256
@@ -79,8 +80,8 @@ def train_language_model(
     return LanguageModel(languages, net)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, which must not have columns of these names.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """Struct of ``lang_pred`` and ``score`` (0 to 1) for the whole of ``text``.
 
     A null text, or one without any letter, is ``und`` with score 0, as is
     every text when the model learned no language.
@@ -96,8 +97,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str =
                     names[i], scores[i] = model.languages[int(odds.argmax())], min(1.0, float(odds.max()))
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
-    guess = F.pandas_udf(predict, "lang_pred string, score double")
-    return docs.withColumn("_guess", guess(F.col(text_column))).select(*docs.columns, "_guess.lang_pred", "_guess.score")
+    return F.pandas_udf(predict, "lang_pred string, score double")(text)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """``docs`` with the fields of :func:`language_of` as columns, in place of any of the same names."""
+    guess = free_name(docs, "guess")
+    columns = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    guessed = docs.withColumn(guess, language_of(F.col(text_column), model))
+    return guessed.select(*columns, f"{guess}.lang_pred", f"{guess}.score")
 
 
 def held_out(id_column: Column, parts: int, part: int) -> Column:

@@ -214,7 +214,28 @@ def group_near_duplicates(
     (the smallest id connected with it, itself included) and ``kept``, true for
     one row of each component. Ids may be null; a null id comes last.
     """
-    sketcher = Sketcher(width, percent)
+    groups = _grouped(spark, docs, id_column, text_column, Sketcher(width, percent))
+    return groups.select(F.col("id").alias(id_column), "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(
+    spark: SparkSession,
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    width: int = 5,
+    percent: int = 80,
+) -> DataFrame:
+    """The rows of ``docs`` that :func:`group_near_duplicates` keeps, one of each component, with all columns."""
+    groups = _grouped(spark, docs, id_column, text_column, Sketcher(width, percent))
+    key = F.xxhash64("id", "text_hash").alias("row_key")
+    kept = groups.where("kept").select(key, "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    found = rows.select("row", key, "text_hash").join(kept, ["row_key", "text_hash"], "left_semi")
+    return found.dropDuplicates(["row_key", "text_hash"]).select("row.*")
+
+
+def _grouped(spark: SparkSession, docs: DataFrame, id_column: str, text_column: str, sketcher: Sketcher) -> DataFrame:
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     sketches = staged(spark, sketch_documents(docs, sketcher), "near-dedup")
     first = F.min(F.struct("row_id", "id", "text_hash", "n_shingles", "signature", "bands")).alias("first")
@@ -224,14 +245,17 @@ def group_near_duplicates(
     links = connected_components(spark, _settle_families(docs, members, sketcher))
     classes = nodes.select("set_key", "node").join(links, "node", "left")
     classes = classes.select("set_key", F.coalesce("component", "node").alias("component"))
-    placed = sketches.select("id", "row_id", "n_shingles", "set_key").join(classes, "set_key", "left")
+    placed = sketches.select("id", "text_hash", "row_id", "n_shingles", "set_key").join(classes, "set_key", "left")
     placed = staged(
-        spark, placed.select("id", "row_id", "n_shingles", F.coalesce("component", "row_id").alias("component")), "near-dedup"
+        spark,
+        placed.select("id", "text_hash", "row_id", "n_shingles", F.coalesce("component", "row_id").alias("component")),
+        "near-dedup",
     )
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "row_id")
     heads = placed.groupBy("component").agg(F.min(order).alias("head"), F.count("*").alias("n")).where("n > 1")
     return placed.join(heads, "component", "left").select(
-        F.col("id").alias(id_column),
+        "id",
+        "text_hash",
         "n_shingles",
         F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("head.id")).alias("component_id"),
         F.coalesce(F.col("head.row_id") == F.col("row_id"), F.lit(True)).alias("kept"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeflow.llm.convnet import ByteConvNet
-from tradeflow.llm.staging import staged
+from tradeflow.llm.staging import free_name, staged
 from tradeflow.plans.tables import read_table
 
 #: Kinds of spans in the order in which they are listed; the last holds the network's findings.
@@ -154,8 +154,8 @@ def fit_secret_model(windows: list[bytes], labels: list[int], recall: float = 0.
     return SecretModel(net, slope, offset, max(0.5, threshold))
 
 
-def scan_texts(docs: DataFrame, text_column: str) -> DataFrame:
-    """``docs`` with the column ``candidates`` (rule matches and other candidates) in place of the text."""
+def scan_texts(docs: DataFrame, text_column: str, output: str) -> DataFrame:
+    """``docs`` with the column ``output`` (rule matches and other candidates) in place of the text."""
 
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
@@ -167,12 +167,12 @@ def scan_texts(docs: DataFrame, text_column: str) -> DataFrame:
                 out.append([{"kind": k, "start": s, "end": e, "windows": candidate_windows(text, s, e)} for k, s, e in spans])
             yield pd.Series(out, dtype=object)
 
-    return docs.withColumn("candidates", F.pandas_udf(scan, f"array<{SPAN}>")(F.col(text_column))).drop(text_column)
+    return docs.withColumn(output, F.pandas_udf(scan, f"array<{SPAN}>")(F.col(text_column))).drop(text_column)
 
 
-def learn_from_findings(scanned: DataFrame, examples: int = 3000) -> SecretModel:
+def learn_from_findings(candidates: DataFrame, examples: int = 3000) -> SecretModel:
     """Fit the network on at most ``examples`` rule matches, as many other tokens, and invented ones."""
-    found = scanned.select(F.explode("candidates").alias("c")).select(
+    found = candidates.select(F.explode(candidates.columns[0]).alias("c")).select(
         (F.col("c.kind") < 3).cast("int").alias("label"), F.substring("c.windows", 1, WINDOW).alias("window")
     )
     windows, labels = invented_examples(examples)
@@ -189,10 +189,12 @@ def find_secrets(spark: SparkSession, docs: DataFrame, text_column: str = "text"
     Positions are in characters, ``end`` exclusive, ordered by start and kind.
     Rule matches are always kept, whatever the network says of them; of the
     other candidates, those at or above its threshold are added with the kind
-    ``network``. A null text counts as empty and has no secrets.
+    ``network``. A null text counts as empty and has no secrets. A column
+    ``secrets`` of ``docs`` is replaced.
     """
-    scanned = staged(spark, scan_texts(docs, text_column), "secrets")
-    model = learn_from_findings(scanned)
+    found = free_name(docs, "candidates")
+    scanned = staged(spark, scan_texts(docs, text_column, found), "secrets")
+    model = learn_from_findings(scanned.select(found))
 
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
@@ -208,7 +210,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, text_column: str = "text"
             yield pd.Series(out, dtype=object)
 
     kind = "array<struct<kind: string, start: int, end: int, score: double>>"
-    return scanned.withColumn("secrets", F.pandas_udf(judge, kind)("candidates")).drop("candidates")
+    return scanned.withColumn("secrets", F.pandas_udf(judge, kind)(found)).drop(found)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,3 +16,11 @@ def staged(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = new_state_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with as many underscores before it as keep it apart from the columns of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
