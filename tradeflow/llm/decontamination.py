@@ -29,18 +29,21 @@ PASS_ITEMS = 5000
 FOUND = "array<struct<item: string, similarity: double, start: int, words: int>>"
 
 
-def bit_counts(words: np.ndarray) -> np.ndarray:
-    """How often each of the 64 hash bits is set in the words before every position."""
+def bit_counts(words: np.ndarray, kind: type = np.int64) -> np.ndarray:
+    """How often each of the 64 hash bits is set in the words before every position.
+
+    The counts may wrap around; differences are right for windows that ``kind`` can count.
+    """
     bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    running = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, dtype=np.int32, out=running[1:])
+    running = np.zeros((len(words) + 1, 64), kind)
+    np.cumsum(bits, axis=0, dtype=kind, out=running[1:])
     return running
 
 
-def fingerprints(running: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of the ``size`` words from each start: every bit is the majority of the words' hash bits."""
-    ones = running[starts + size] - running[starts]
-    return np.packbits(2 * ones > size, axis=1).view(np.uint64)[:, 0]
+def fingerprints(running: np.ndarray, size: int, stride: int = 1) -> np.ndarray:
+    """SimHash of ``size`` words from every ``stride``-th word: each bit is the majority of the words' hash bits."""
+    ones = running[size::stride] - running[: len(running) - size : stride]
+    return np.packbits(ones > size // 2, axis=1).view(np.uint64)[:, 0]
 
 
 @dataclass
@@ -96,10 +99,9 @@ class BenchmarkIndex:
                     self.names.append(name)
                     self.lengths.append(len(words))
                     self.shingles.append(np.unique(shingle_hashes(words, width), return_counts=True))
-        spread = Counter(int(s) for own, _ in self.shingles for s in own)
-        self.weights = [
-            np.log1p(len(self.names) / np.array([spread[int(s)] for s in own])) for own, _ in self.shingles
-        ]
+        self.sets = [set(own.tolist()) for own, _ in self.shingles]
+        spread = Counter(s for own in self.sets for s in own)
+        self.weights = [np.log1p(len(self.names) / np.array([spread[s] for s in own.tolist()])) for own, _ in self.shingles]
         self.classes = [self._size_class(size, members) for size, members in sorted(classes.items())]
 
     @staticmethod
@@ -115,7 +117,7 @@ class BenchmarkIndex:
         prints, item, offset = [], [], []
         for i, words in members:
             starts = np.arange(len(words) - size + 1)
-            prints.append(fingerprints(bit_counts(words), starts, size))
+            prints.append(fingerprints(bit_counts(words), size))
             item.append(np.full(len(starts), i))
             offset.append(starts)
         stride = max(1, min(len(words) for _, words in members) // 10)
@@ -134,16 +136,19 @@ class BenchmarkIndex:
         """``(text, item, similarity, first word, words)`` of the best place of each item in each text."""
         lowered = [t.lower() if isinstance(t, str) else None for t in texts]
         for first, words, bounds in word_hashes(lowered, ALPHANUMERIC):
-            if len(words) < self.width:
+            if len(words) < self.width or not self.classes:
                 continue
-            running = bit_counts(words)
+            running = bit_counts(words, np.int16 if self.classes[-1].size < 1 << 15 else np.int64)
+            grams = shingle_hashes(words, self.width)
             text_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             places = set()
             for group in self.classes:
+                if len(words) < group.size:
+                    continue
                 starts = np.arange(0, len(words) - group.size + 1, group.stride)
-                starts = starts[text_of[starts] == text_of[starts + group.size - 1]]
-                query, own = group.near(fingerprints(running, starts, group.size))
-                at = starts[query]
+                inside = text_of[starts] == text_of[starts + group.size - 1]
+                query, own = group.near(fingerprints(running, group.size, group.stride)[inside])
+                at = starts[inside][query]
                 found = text_of[at], group.item[own], at - group.offset[own]
                 places.update(zip(*(f.tolist() for f in found), strict=True))
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
@@ -151,7 +156,7 @@ class BenchmarkIndex:
                 length, slack = self.lengths[item], self.lengths[item] // 10
                 low = max(int(bounds[text]), start - slack)
                 high = min(int(bounds[text + 1]), start + length + slack)
-                if high - low >= self.width:
+                if not self.sets[item].isdisjoint(grams[low : max(low, high - self.width + 1)].tolist()):
                     share = self.similarity(item, words[low:high])
                     if share >= self.threshold and share > best.get((text, item), (0.0,))[0]:
                         low = max(low, start)
