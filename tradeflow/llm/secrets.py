@@ -1,7 +1,7 @@
 """Secrets in texts: format rules, and a character network for what the rules miss.
 
-Rules find credentials of known shape. Every other long token with a digit is a
-candidate for a convolutional network that reads it together with the text
+Rules find credentials of known shape. Every other long token of letters and
+digits is a candidate for a convolutional network that reads it together with the text
 around it. The network learns from the rules' own findings, from tokens they
 pass over, and from invented examples of both. Its probabilities are calibrated
 on examples kept from training, and the threshold is the highest one that still
@@ -56,11 +56,12 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def other_candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Long tokens with a digit that no rule match touches."""
+    """Long tokens of both letters and digits that no rule match touches."""
     found = []
     for match in CANDIDATE.finditer(text):
         start, end = match.span()
-        if any(c in string.digits for c in match[0]) and not any(s < end and start < e for _, s, e in spans):
+        mixed = not match[0].isdigit() and any(c in string.digits for c in match[0])
+        if mixed and not any(s < end and start < e for _, s, e in spans):
             found.append((start, end))
     return found
 
@@ -150,8 +151,8 @@ def fit_secret_model(windows: list[bytes], labels: list[int], recall: float = 0.
         slope -= 0.05 * float((error * odds).mean())
         offset -= 0.5 * float(error.mean())
     scores = np.sort(_sigmoid(slope * odds[wanted == 1] + offset))
-    threshold = float(scores[int((1 - recall) * len(scores))]) if len(scores) else 1.0
-    return SecretModel(net, slope, offset, max(0.5, threshold))
+    threshold = float(scores[int((1 - recall) * len(scores))]) if len(scores) else 0.5
+    return SecretModel(net, slope, offset, min(0.5, threshold))
 
 
 def scan_texts(docs: DataFrame, text_column: str, output: str) -> DataFrame:
@@ -176,10 +177,15 @@ def learn_from_findings(candidates: DataFrame, examples: int = 3000) -> SecretMo
         (F.col("c.kind") < 3).cast("int").alias("label"), F.substring("c.windows", 1, WINDOW).alias("window")
     )
     windows, labels = invented_examples(examples)
-    for label in (0, 1):
+    for label in (1, 0):
         rows = found.where(F.col("label") == label).orderBy(F.xxhash64("window"), "window").limit(examples).collect()
-        windows += [bytes(row["window"]) for row in rows]
-        labels += [label] * len(rows)
+        more = [bytes(row["window"]) for row in rows]
+        if label == 0 and more:  # a key that the rules miss must not be learned as harmless
+            first = fit_secret_model(windows, labels)
+            doubtful = first.probability(np.frombuffer(b"".join(more), np.uint8).reshape(-1, WINDOW)) > 0.99
+            more = [window for window, doubt in zip(more, doubtful, strict=True) if not doubt]
+        windows += more
+        labels += [label] * len(more)
     return fit_secret_model(windows, labels)
 
 
