@@ -10,10 +10,11 @@ whole; what is left over is chained and cut at window ends.
 from __future__ import annotations
 
 import os
-import re
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -30,16 +31,18 @@ END_ID = 2
 BLOCK_TOKENS = 8_000_000
 #: Length classes of a window's combinations, and documents in a combination.
 CLASSES, DEPTH = 64, 4
-#: Pieces of text whose ids a worker remembers.
-MEMO_CHUNKS = 400_000
-_NOT_SPACE = re.compile(r"[\x1c-\x1f]")  # white space to str.split, not to tokenizers
+#: Chunks whose ids a worker remembers; after as many new ones, those not seen again are forgotten.
+MEMO_CHUNKS = 500_000
+#: White space to ``str.split`` but not to tokenizers.
+NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
 
 class ChunkTokenizer:
     """Token ids of texts as little-endian 32-bit bytes, remembering chunks between white space.
 
-    Only for tokenizers that drop white space and never join text across it;
-    then a text's ids are those of its chunks in order.
+    Only for tokenizers that ignore case, drop white space, and never join text
+    across it or letters with ASCII punctuation; then a text's ids are those of
+    its chunks in order, and a word's ids serve it with any punctuation around.
     """
 
     def __init__(self, path: str):
@@ -49,28 +52,58 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = "<|endoftext|>"
         self.separator_id = self.tokenizer.token_to_id(self.separator)
-        self.memo: dict[str, bytes] = {}
-
-    def _learn(self, chunks: list[str]) -> None:
-        plain = [c for c in chunks if "<|" not in c]
-        ids = np.array(self.tokenizer.encode(self.separator.join(plain), add_special_tokens=False).ids, "<u4")
-        ends = np.flatnonzero(ids == self.separator_id)
-        for chunk, start, end in zip(plain, [0, *(ends + 1)], [*ends, len(ids)], strict=True):
-            self.memo[chunk] = ids[start:end].tobytes()
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _tokenize(self, parts: list[str]) -> None:
+        """Remember the ids of new ``parts``, all tokenised in one call with a separator between them."""
+        plain = [part for part in parts if "<|" not in part]
+        ids = np.frombuffer(self._ids(self.separator.join(plain)), "<u4")
+        ends = np.flatnonzero(ids == self.separator_id).tolist()
+        data = ids.tobytes()
+        for part, start, end in zip(plain, [0, *(e + 1 for e in ends)], [*ends, len(ids)], strict=bool(plain)):
+            self.recent[part] = data[4 * start : 4 * end]
+        for part in parts:
+            if "<|" in part:
+                self.recent[part] = self._ids(part)
+
+    def _learn(self, chunks: set[str]) -> None:
+        pieces = {}
         for chunk in chunks:
-            if "<|" in chunk:
-                self.memo[chunk] = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            if (known := self.older.get(chunk)) is not None:
+                self.recent[chunk] = known
+                continue
+            word = chunk.strip(string.punctuation)
+            if word != chunk and word.isalpha() and "'" not in chunk and "<|" not in chunk:
+                start = chunk.index(word)
+                pieces[chunk] = [p for p in (chunk[:start], word, chunk[start + len(word) :]) if p]
+            else:
+                pieces[chunk] = [chunk]
+        parts = {part for split in pieces.values() for part in split}.difference(self.recent)
+        new = parts.difference(self.older)
+        for part in parts - new:
+            self.recent[part] = self.older[part]
+        if new:
+            self._tokenize(sorted(new))
+        for chunk, split in pieces.items():
+            if len(split) > 1:
+                self.recent[chunk] = b"".join(map(self.recent.__getitem__, split))
 
     def encode(self, text: str) -> bytes:
-        if _NOT_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if any(control in text for control in NOT_SPACE):
+            return self._ids(text)
+        with suppress(UnicodeEncodeError):  # lower case is only sure to be the tokenizer's own for these characters
+            text.encode("latin-1")
+            text = text.lower()
         chunks = text.split()
-        if unknown := set(chunks).difference(self.memo):
-            if len(self.memo) + len(unknown) > MEMO_CHUNKS:
-                self.memo.clear()
-                unknown = set(chunks)
-            self._learn(sorted(unknown))
-        return b"".join(map(self.memo.__getitem__, chunks))
+        if len(self.recent) > MEMO_CHUNKS:
+            self.recent, self.older = {}, self.recent
+        if unknown := set(chunks).difference(self.recent):
+            self._learn(unknown)
+        return b"".join(map(self.recent.__getitem__, chunks))
 
 
 @lru_cache(maxsize=1)
