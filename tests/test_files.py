@@ -136,3 +136,43 @@ def test_generated_transactions_follow_their_laws(spark):
     assert sorted(c) != sorted(rows)
     with pytest.raises(ValueError):
         generate_transactions(spark, 10, codes.limit(1), seed=1)
+
+
+def test_quotes_open_only_at_the_start_of_a_field(spark, monkeypatch):
+    import csv
+    import io
+
+    from tradeflow.sources import csv_lines
+
+    monkeypatch.setattr(csv_lines, "CHUNK", 3)
+    # Deliberately awkward records, made up for the test.
+    text = "\n".join(
+        [
+            ",FRA,DEU,,10,4,2020-01-02",
+            't1,FRA,DEU,12" pipe,10,4,2020-01-02',
+            "t2,FRA,DEU,plain,10,4,2020-01-02",
+            't3,FRA,DEU,"two',
+            'lines, ""quoted"", and a ',
+            "",
+            'comma",10,4,2020-01-02',
+            't4,FRA,DEU,"",10,4,2020-01-02',
+            't5,FRA,DEU,"a","b',
+            'c",4,2020-01-02',
+            't6,FRA,DEU,5" and 6" pipe,10,4,2020-01-02',
+            "t7,FRA,DEU,,10,4,2020-01-02",
+        ]
+    )
+    lines = spark.createDataFrame(
+        [("f", i, line) for i, line in enumerate(text.split("\n"), 1)], "file_name string, line_no long, line string"
+    )
+    got = csv_lines.parse_transaction_lines(lines).orderBy("line_no").collect()
+    want = list(csv.reader(io.StringIO(text)))
+    assert [[r.tid, r.origin, r.destination, r.description] for r in got] == [w[:4] for w in want]
+    assert [r.tid for r in got if r.kind == "valid"] == ["", "t1", "t2", "t3", "t4", "t6", "t7"]
+
+
+def test_codes_with_a_line_break_are_not_well_formed(spark):
+    from tradeflow.functions.codes import is_well_formed_code
+
+    rows = spark.createDataFrame([("FRA",), ("FRA\n",), ("fra",), (None,)], "code string")
+    assert [r[0] for r in rows.select(is_well_formed_code(rows["code"])).collect()] == [True, False, False, False]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def is_well_formed_code(code: Column) -> Column:
     """Exactly three upper-case letters A to Z, no spaces; false (not null) for null."""
-    return F.coalesce(code.rlike("^[A-Z]{3}$"), F.lit(False))
+    return F.coalesce(code.rlike(r"\A[A-Z]{3}\z"), F.lit(False))
 
 
 def cleaned_code(code: Column) -> Column:
