@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import os
 import uuid
 from collections import Counter
 
@@ -333,3 +334,18 @@ def test_same_loops_when_the_frontier_is_spread_over_many_tasks(spark, monkeypat
     monkeypatch.setattr(search, "ROWS_PER_TASK", 1)
     spread = loop_words(find_loops(df))
     assert spread == single and sum(spread.values()) > 0
+
+
+def test_search_state_refuses_other_edges(spark, scratch):
+    first = edges_of(spark, "AB1 BC2 CA3")
+    assert loop_words(find_loops(first, state_dir=scratch + "/state")) == Counter({"A-B-C-A": 1})
+    assert loop_words(find_loops(first.repartition(3), state_dir=scratch + "/state")) == Counter({"A-B-C-A": 1})
+    with pytest.raises(ValueError, match="other edges"):
+        find_loops(edges_of(spark, "AB1 BA2"), state_dir=scratch + "/state")
+
+
+def test_round_trips_over_the_sample_tables(spark, data_dir):
+    from tradeflow.plans.loops import edge_file_round_trips
+
+    trips = edge_file_round_trips(spark, os.path.join(data_dir, "sf0.01"))
+    assert sum(r.round_trips for r in trips.collect()) == 543

@@ -221,9 +221,15 @@ class _PathSearch:
 
     def _materialize_edges(self, edges: DataFrame) -> DataFrame:
         done = self._done("edges")
+        usable = loop_edges(edges)
+        # Row count and an order-independent hash: a stopped search resumes only on the edges it began with.
+        row = F.xxhash64(*usable.columns).cast("decimal(38,0)")
+        mark = [str(v or 0) for v in usable.agg(F.count(F.lit(1)), F.sum(row)).first()]
+        if done is not None and done.get("mark") != mark:
+            raise ValueError(f"state folder {self.state} holds a search on other edges")
         if done is None:
             path = f"{self.state}/edges/{uuid.uuid4().hex}"
-            loop_edges(edges).write.parquet(path)
+            usable.write.parquet(path)
             stats = (
                 self.spark.read.parquet(path)
                 .groupBy("origin")
@@ -237,6 +243,7 @@ class _PathSearch:
             )
             done = {
                 "path": path,
+                "mark": mark,
                 "rows": int(stats["n"] or 0),
                 "max_out_degree": int(stats["d"] or 0),
                 "origins": int(stats["v"] or 0),

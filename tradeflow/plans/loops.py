@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeflow.functions.formatting import loop_line
@@ -76,22 +76,6 @@ def format_loops(spark: SparkSession, tables_dir: str, fraction: float = 0.001,
     return detect_loops(spark, tables_dir, fraction, seed).select("line")
 
 
-def all_edge_loops(
-    spark: SparkSession,
-    tables_dir: str,
-    max_hops: int | None = 3,
-    max_paths: int = DEFAULT_MAX_PATHS,
-    state_dir: str | None = None,
-) -> DataFrame:
-    """Loops over every edge of the edge files, without sampling, up to ``max_hops`` edges.
-
-    Without sampling the paths explode within a few hops on dense graphs, so
-    the hop bound is what keeps this tractable; ``max_paths`` still guards it.
-    """
-    edges = read_table(spark, tables_dir, "price_edges")
-    return find_loops(edges, max_hops=max_hops, max_paths=max_paths, state_dir=state_dir)
-
-
 def sampled_increasing_paths(
     spark: SparkSession, tables_dir: str, max_hops: int = 5, fraction: float = 0.001, seed: int = 9
 ) -> DataFrame:
@@ -173,28 +157,46 @@ def loop_markups(loops: DataFrame) -> DataFrame:
     )
 
 
-def sampled_loop_markups(
-    spark: SparkSession, tables_dir: str, mean_out_degree: float = 2.0, seed: int = 9
-) -> DataFrame:
-    """Markups of the loops on a hash sample of the edge files sized to a mean out-degree.
+def round_trip_markups(edges: DataFrame) -> DataFrame:
+    """Per ordered pair (start, partner), the price-rising round trips and the largest markup among them.
 
-    The fraction is chosen so the sampled graph has about ``mean_out_degree``
-    edges per origin, which keeps the search small at any scale while the
-    number of sampled edges follows the number of vertices.
+    A round trip opens with an edge from start to partner and closes with a
+    dearer one back; every combination of two edges counts. Edges are counted
+    per pair and price first, and a running count by price then gives the
+    number of cheaper opposite edges, so no edge is joined with another.
     """
-    return loop_markups(sampled_out_degree_loops(spark, tables_dir, mean_out_degree, seed))
+    usable = edges.where((F.col("price") > 0) & (F.col("origin") != F.col("destination")))
+    forth = (F.col("origin") < F.col("destination")).cast("long")
+    counts = usable.groupBy(
+        F.least("origin", "destination").alias("low"), F.greatest("origin", "destination").alias("high"), "price"
+    ).agg(F.sum(forth).alias("forth"), F.sum(1 - forth).alias("back"))
+    cheaper = Window.partitionBy("low", "high").orderBy("price").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumns({f"{way}_before": F.coalesce(F.sum(way).over(cheaper), F.lit(0)) for way in ("forth", "back")})
+
+    def trips(start: str, partner: str, opening: str, closing: str) -> DataFrame:
+        dearest = F.max(F.when(F.col(closing) > 0, F.col("price"))).cast("double")
+        cheapest = F.min(F.when(F.col(opening) > 0, F.col("price"))).cast("double")
+        return (
+            counts.groupBy(F.col(start).alias("start"), F.col(partner).alias("partner"))
+            .agg(F.sum(F.col(closing) * F.col(f"{opening}_before")).alias("round_trips"), (dearest / cheapest).alias("top_markup"))
+            .where("round_trips > 0")
+        )
 
+    return trips("low", "high", "forth", "back").unionByName(trips("high", "low", "back", "forth"))
+
+
+def edge_file_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price-rising round trips between two countries over all edge files."""
+    return round_trip_markups(read_table(spark, tables_dir, "price_edges"))
 
-def sampled_out_degree_loops(
-    spark: SparkSession, tables_dir: str, mean_out_degree: float = 2.0, seed: int = 9
-) -> DataFrame:
-    """Loops of the edge files on a hash sample with about ``mean_out_degree`` edges per origin."""
-    edges = read_table(spark, tables_dir, "price_edges").where(
-        F.col("origin").isNotNull() & F.col("destination").isNotNull() & F.col("price").isNotNull()
-    )
-    stats = edges.agg(F.count(F.lit(1)).alias("m"), F.countDistinct("origin").alias("v")).first()
-    fraction = fraction_for_degree(int(stats["m"]), int(stats["v"]), mean_out_degree)
-    return find_loops(sample_by_key(edges, batch_line_key(), fraction, seed))
+
+ROUND_TRIP_MARKUPS_SQL = """
+SELECT a.origin AS start, a.destination AS partner, CAST(count(*) AS BIGINT) AS round_trips,
+       max(CAST(b.price AS DOUBLE) / CAST(a.price AS DOUBLE)) AS top_markup
+FROM price_edges a JOIN price_edges b
+  ON a.destination = b.origin AND a.origin = b.destination AND a.origin <> a.destination AND 0 < a.price AND a.price < b.price
+GROUP BY a.origin, a.destination
+"""
 
 
 def loop_corridors(loops: DataFrame) -> DataFrame:
@@ -212,13 +214,6 @@ def loop_corridors(loops: DataFrame) -> DataFrame:
     return legs.groupBy("origin", "destination").agg(F.count(F.lit(1)).cast("bigint").alias("loops"))
 
 
-def sampled_loop_corridors(
-    spark: SparkSession, tables_dir: str, mean_out_degree: float = 2.0, seed: int = 9
-) -> DataFrame:
-    """Loops per directed pair on the edge-file sample sized to a mean out-degree."""
-    return loop_corridors(sampled_out_degree_loops(spark, tables_dir, mean_out_degree, seed))
-
-
 def sampled_loop_participation(
     spark: SparkSession, tables_dir: str, fraction: float = 0.001, seed: int = 9
 ) -> DataFrame:
@@ -338,11 +333,3 @@ def category_loops(
     """Loops within one product category and date range of the transaction table, on a hash sample by id."""
     rows = select_transactions(read_table(spark, tables_dir, "trade_rows"), category, dates)
     return transaction_loops(rows, fraction, seed, max_paths)
-
-
-def fraction_for_degree(edges: int, vertices: int, mean_out_degree: float) -> float:
-    """Sample fraction that gives ``mean_out_degree`` edges per vertex."""
-    if edges == 0:
-        return 0.0
-    return min(1.0, mean_out_degree * vertices / edges)
-

@@ -210,8 +210,9 @@ def validate_trade_rows(
     DataFrame reads both folders back, so the check runs once.
     """
     out = quarantine_dir or new_state_dir(spark, "validated_trade_rows")
-    T.flag_valid(trade_rows(spark, tables_dir)).write.partitionBy("valid").parquet(out)
-    flagged = spark.read.parquet(out)
+    checked = T.flag_valid(trade_rows(spark, tables_dir))
+    checked.write.partitionBy("valid").parquet(out)
+    flagged = spark.read.schema(checked.schema).parquet(out)
     cols = [c for c in trade_rows(spark, tables_dir).columns]
     return flagged.select(*cols, F.col("valid").cast("boolean").alias("valid"))
 
