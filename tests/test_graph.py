@@ -89,3 +89,15 @@ def test_repeated_edges_count_copies(spark):
     edges = batch(spark, PAIRS + [("FRA", "DEU")], ids=["x", "x", "y", "x"])
     got = [(r["edge_id"], r["copies"]) for r in G.repeated_edges(edges).collect()]
     assert got == [("x", 3)]
+
+
+def test_a_named_load_repeated_after_an_upsert_stays_single(spark, scratch):
+    store = fresh_store(spark, scratch)
+    store.load(batch(spark, [("FRA", "DEU")], ["a"]), load="batch-1")
+    store.upsert_edges(batch(spark, [("DEU", "ESP")], ["b"]))
+    store.load(batch(spark, [("FRA", "DEU")], ["a"]), load="batch-1")
+    assert store.edges().count() == 2
+    store.upsert_edges(batch(spark, [("DEU", "FRA")], ["b"]))
+    store.load(batch(spark, [("FRA", "DEU")], ["a"]), load="batch-1")
+    store.load(batch(spark, [("FRA", "ESP")], ["c"]), load="batch-2")
+    assert sorted(r[0] for r in store.edges().select("edge_id").collect()) == ["a", "b", "c"]

@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 
 from tradeflow.operators.graph import new_vertices, upsert_edges
 from tradeflow.schemas import STORED_EDGES
-from tradeflow.session import list_dirs, path_exists, write_text_file
+from tradeflow.session import list_dirs, path_exists, read_text_file, write_text_file
+
+#: Start of the folder names of loads that were given no name and are never repeated.
+UNNAMED = "once-"
 
 
 class GraphStore:
@@ -98,11 +101,19 @@ class GraphStore:
         self._write_generation(self._edge_columns(edges))
 
     def _write_generation(self, edges: DataFrame) -> None:
-        target = self._generation_path(self._current_generation() + 1)
+        current = self._current_generation()
+        names = {name.removeprefix("load=") for name in list_dirs(self.spark, self._generation_path(current))}
+        named = {name for name in names if name != "base" and not name.startswith(UNNAMED)} | self._merged_loads()
+        target = self._generation_path(current + 1)
         edges.write.mode("overwrite").parquet(f"{target}/load=base")
         marker = f"{target}/_COMMITTED"
         if not path_exists(self.spark, marker):
-            write_text_file(self.spark, marker, "")
+            write_text_file(self.spark, marker, "\n".join(sorted(named)))
+
+    def _merged_loads(self) -> set[str]:
+        """Named loads whose edges a rewrite has taken into, or replaced in, the current generation."""
+        marker = f"{self.edges_path}/_COMMITTED"
+        return set(read_text_file(self.spark, marker).split("\n")) - {""} if path_exists(self.spark, marker) else set()
 
     def merge_vertices(self, edges: DataFrame) -> None:
         """Append the endpoint codes of ``edges`` that are not stored yet."""
@@ -113,9 +124,12 @@ class GraphStore:
         """Append edges with a load time as the load ``load``; call :meth:`merge_vertices` first.
 
         Without a name the load gets a new one; with a name, an earlier load
-        of that name is replaced, so retrying it does not double its rows.
+        of that name is replaced, so retrying it does not double its rows. A
+        named load that a rewrite of the edges has taken in since is skipped.
         """
-        name = load or uuid.uuid4().hex
+        if load in self._merged_loads():
+            return
+        name = load or f"{UNNAMED}{uuid.uuid4().hex}"
         self._edge_columns(edges).write.mode("overwrite").parquet(f"{self.edges_path}/load={name}")
 
     def load(self, edges: DataFrame, load: str | None = None) -> None:
