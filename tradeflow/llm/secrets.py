@@ -4,8 +4,8 @@ Rules find credentials of known shape. Every other long token of letters and
 digits is a candidate for a convolutional network that reads it together with the text
 around it. The network learns from the rules' own findings, from tokens they
 pass over, and from invented examples of both. Its probabilities are calibrated
-on examples kept from training, and the threshold is the highest one that still
-finds the required share of secrets among those.
+on examples kept from training. The threshold is one half, or less where that
+would find less than the required share of secrets among those.
 """
 
 from __future__ import annotations
