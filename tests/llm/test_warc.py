@@ -17,6 +17,7 @@ PAGES = [
     (5, "http://c.example.com/\r\n", "é" * 600 + "!"),
     (6, "no scheme.example.com", "short"),
     (7, "http://a.example.com:8080/", "é" * 600),
+    (8, "", "page without an address"),
 ]
 
 
@@ -29,7 +30,7 @@ def test_pages_round_trip(spark, scratch):
     pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     pages.write.parquet(f"{scratch}/pages.parquet")
     got = {r.page_id: r for r in archive_pages(spark, scratch).collect()}
-    assert sorted(got) == [1, 2, 3, 4, 5, 6, 7]
+    assert sorted(got) == [1, 2, 3, 4, 5, 6, 7, 8]
     for page, _, html in PAGES:
         body = (html or "").encode()
         assert (got[page].payload_bytes, got[page].payload_digest) == (len(body), hashlib.sha1(body).hexdigest())

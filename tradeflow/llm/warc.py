@@ -268,7 +268,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_archives(spark, pages, folder)
     archives = spark.read.format("binaryFile").load(folder)
     index = build_index(spark, archives)
-    urls = pages.select(F.coalesce("url", F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))))
+    own_name = F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")))
+    urls = pages.select(F.coalesce(F.nullif("url", F.lit("")), own_name))
     records = staged(spark, read_records(archives, find_captures(index, urls)), "warc-records")
     sizes = records.where("record_type = 'response' and record_id != ''").groupBy(F.col("record_id").alias("refers_to"))
     sizes = sizes.agg(F.max("payload_bytes").alias("original_bytes"))
