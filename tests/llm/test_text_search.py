@@ -64,12 +64,45 @@ def test_repeated_lines_stay_where_they_occur_first(spark, texts):
     assert got.columns == [*[c for c in docs.columns if c != "lines_dropped"], "lines_dropped"]
     rows = {r.doc_id: (r.text, r.lines_dropped) for r in got.collect()}
     assert rows[1] == (" ".join(long) + "\nstock LINE, of words!\nshort line\n", 0)
-    assert rows[2] == ("short line", 2)
+    assert rows[2] == ("", 3)
     assert rows[3] == (other, 0) and rows[None] == ("", 1)
     assert rows[4] == (None, 0) and rows[5] == ("", 0)
     assert drop_repeated_lines(spark, docs.limit(0)).count() == 0
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_near_lines_of_every_length_are_found(spark, texts):
+    rng = random.Random(8)
+    syllables = ["ta", "ren", "o", "shi", "ver", "lum", "e", "dan", "ik", "pos"]
+    rows, near = [], 0
+    for k in range(300):
+        words = ["".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(rng.randint(5, 60))]
+        if k % 10 == 0:
+            words = ["".join(chr(rng.randint(0x4E00, 0x5E00)) for _ in range(rng.randint(20, 200)))]
+        line = " ".join(words)
+        edited = list(line)
+        if k % 2:
+            at = rng.randrange(len(words))
+            edited = " ".join([*words[:at], "".join(rng.choices("abcdefg", k=len(words[at]))), *words[at + 1 :]])
+        else:
+            for at in rng.sample(range(len(line)), max(1, len(line) // 20)):
+                edited[at] = rng.choice("xyz")
+        edited = " ".join("".join(edited).split())
+        near += edit_distance(line, edited) <= len(line) // 10
+        rows += [(2 * k, line), (2 * k + 1, edited)]
+    dropped = [r.doc_id for r in drop_repeated_lines(spark, texts(rows)).collect() if r.lines_dropped]
+    assert near > 200 and all(i % 2 for i in dropped)
+    assert 0.98 * near <= len(dropped) <= near
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     rng = random.Random(6)
     order = list(range(60))
