@@ -70,6 +70,13 @@ def test_repeated_lines_stay_where_they_occur_first(spark, texts):
     assert drop_repeated_lines(spark, docs.limit(0)).count() == 0
 
 
+def test_every_exact_repeat_is_dropped_however_short(spark, texts):
+    thai = "การทดสอบบรรทัดที่ซ้ำกัน"
+    rows = [(1, f"Menu\n{thai}\n\n---\n重复的一行文字"), (2, f"menu.\n{thai}\n\n---\n重复的一行文字\nown")]
+    got = {r.doc_id: (r.text, r.lines_dropped) for r in drop_repeated_lines(spark, texts(rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("\nown", 4)}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
