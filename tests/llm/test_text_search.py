@@ -6,7 +6,7 @@ import random
 
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.decontamination import find_benchmark_passages
-from tradeflow.llm.licences import TEMPLATES, find_licences
+from tradeflow.llm.licences import TEMPLATES, LicenceMatcher, find_licences
 from tradeflow.llm.line_dedup import drop_repeated_lines
 
 
@@ -39,11 +39,20 @@ def test_benchmark_passages_are_found_in_any_layout(spark, texts):
 
 def test_every_template_is_found_with_small_changes(spark, texts):
     rows = [(i, f"Some words before.\n{t.upper()}\nAnd some after it.") for i, (_, t) in enumerate(TEMPLATES)]
-    rows += [(100, None), (101, ""), (102, "The licence of the word is under the version of the work."), (103, "x " * 60000)]
+    rows += [(1000, None), (1001, ""), (1002, "The licence of the word is under the version of the work."), (1003, "x " * 60000)]
     got = {r.doc_id: [(x.licence, x.score) for x in r.licences] for r in find_licences(texts(rows)).collect()}
     for i, (name, _) in enumerate(TEMPLATES):
         assert name in [found for found, score in got[i] if score >= 0.8]
-    assert got[100] == got[101] == got[102] == got[103] == []
+    assert got[1000] == got[1001] == got[1002] == got[1003] == []
+
+
+def test_each_notice_is_told_from_its_relatives():
+    matcher = LicenceMatcher(TEMPLATES)
+    for name, text in TEMPLATES:
+        found = matcher.find(f"Some words before.\n{text}\nAnd some after it.")
+        assert [x["licence"] for x in found] == [name], text
+    names = {name for name, _ in TEMPLATES}
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-3-Clause", "CC-BY-NC-4.0", "CC-BY-ND-4.0"} <= names
 
 
 def test_repeated_lines_stay_where_they_occur_first(spark, texts):

@@ -20,6 +20,50 @@ from pyspark.sql import functions as F
 from tradeflow.llm.words import ALPHANUMERIC, shingle_hashes, word_hashes
 from tradeflow.plans.tables import read_table
 
+_BSD_START = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:"
+)
+_BSD_CONDITIONS = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+    "the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
+
+def _gnu_notices() -> Iterator[tuple[str, str]]:
+    """The notice that each GNU licence asks for, and a short one; they differ in few words."""
+    for name, kind, version in (
+        ("GPL-2.0", "General", "2"),
+        ("GPL-3.0", "General", "3"),
+        ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"),
+        ("LGPL-3.0", "Lesser General", "3"),
+        ("AGPL-3.0", "Affero General", "3"),
+    ):
+        for work in ("program", "library"):
+            yield name, (
+                f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+                f"Public License as published by the Free Software Foundation, either version {version} of the License, or "
+                "(at your option) any later version."
+            )
+        if name not in ("GPL-2.0", "GPL-3.0"):
+            yield name, f"This work is licensed under the GNU {kind} Public License, version {version}."
+
+
+def _creative_commons_notices() -> Iterator[tuple[str, str]]:
+    """A short and a long notice for each Creative Commons licence that asks for attribution."""
+    terms = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+        for parts in ((), ("SA",), ("NC",), ("ND",), ("NC", "SA"), ("NC", "ND")):
+            code = "-".join(("BY", *parts))
+            title = "-".join(("Attribution", *(terms[p] for p in parts)))
+            if version != "4.0":
+                title = title.replace("NoDerivatives", "NoDerivs")
+            yield f"CC-{code}-{version}", f"Licensed under CC {code} {version}."
+            yield f"CC-{code}-{version}", f"This work is licensed under a Creative Commons {title} {version} {scope} License."
+
+
 #: Usual notices by SPDX identifier. One licence may have several.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -43,28 +87,33 @@ TEMPLATES = [
         "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
+    ("BSD-2-Clause", _BSD_START),
+    ("BSD-2-Clause", f"{_BSD_START} {_BSD_CONDITIONS}"),
+    (
+        "BSD-3-Clause",
+        f"{_BSD_START} {_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may "
+        "be used to endorse or promote products derived from this software without specific prior written permission.",
+    ),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
     (
-        "BSD-2-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-        "following conditions are met:",
+        "EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    *_gnu_notices(),
+    *_creative_commons_notices(),
 ]
 
 _WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
@@ -113,14 +162,29 @@ class LicenceMatcher:
             for i in np.flatnonzero(np.diff(np.searchsorted(hits, bounds)) >= self.fewest):
                 yield first + int(i)
 
+    @staticmethod
+    def _apart(matches: list[tuple[float, int, int, str, int]]) -> list[tuple[float, int, int, str, int]]:
+        """The ``matches`` that overlap none kept before them."""
+        kept: list[tuple[float, int, int, str, int]] = []
+        for match in matches:
+            if all(match[2] + 1 < k[1] or k[2] + 1 < match[1] for k in kept):
+                kept.append(match)
+        return kept
+
     def find(self, text: str) -> list[dict]:
-        """The best matches that do not overlap, by position."""
+        """The best matches that do not overlap, by position.
+
+        Each template first settles its own best stretches. Of different templates
+        the one that shares most with the text wins, then the higher score, so
+        the opening of a longer notice does not stand for the whole.
+        """
         words = words_of(text)
         pairs = _bigrams([w for w, _, _ in words])
         matches = []
         for name, wanted, size in self.templates:
             hits = [i for i, pair in enumerate(pairs) if pair in wanted]
             longest = (2 - self.threshold) / self.threshold * size
+            own = []
             for k, first in enumerate(hits):
                 shared, seen = 0, Counter()
                 for last in hits[k:]:
@@ -131,14 +195,12 @@ class LicenceMatcher:
                     shared += seen[pairs[last]] <= wanted[pairs[last]]
                     score = 2 * shared / (length + size)
                     if score >= self.threshold:
-                        matches.append((-score, first, last, name))
-        kept: list[tuple[float, int, int, str]] = []
-        for match in sorted(matches):
-            if all(match[2] + 1 < k[1] or k[2] + 1 < match[1] for k in kept):
-                kept.append(match)
+                        own.append((-score, first, last, name, shared))
+            matches += self._apart(sorted(own))
+        kept = self._apart(sorted(matches, key=lambda m: (-m[4], *m)))
         return [
             {"licence": name, "score": -score, "start": words[first][1], "end": words[last + 1][2]}
-            for score, first, last, name in sorted(kept, key=lambda m: m[1])
+            for score, first, last, name, _ in sorted(kept, key=lambda m: m[1])
         ]
 
 
@@ -147,8 +209,8 @@ def find_licences(
 ) -> DataFrame:
     """``docs`` with the column ``licences``: every notice with its score and character positions.
 
-    A text without notices, an empty or a null text has an empty array. Equal
-    scores go to the earlier match, then to the licence first by name.
+    A text without notices, an empty or a null text has an empty array. Where
+    notices overlap, see :meth:`LicenceMatcher.find`.
     """
     matcher = LicenceMatcher(templates or TEMPLATES, threshold)
 
