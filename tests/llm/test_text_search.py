@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from tradeflow.llm.components import connected_components
-from tradeflow.llm.decontamination import find_benchmark_passages
+from tradeflow.llm.decontamination import BenchmarkIndex, find_benchmark_passages
 from tradeflow.llm.licences import TEMPLATES, LicenceMatcher, find_licences
 from tradeflow.llm.line_dedup import drop_repeated_lines
 
@@ -33,10 +33,19 @@ def test_benchmark_passages_are_found_in_any_layout(spark, texts):
         assert got[10 * i] == got[10 * i + 1] == [i]
         assert got[10 * i + 2] == ([i] if i > 2 else [])
         assert got[10 * i + 3] == []
-    assert got[900] == got[901] == got[902] == []
+    assert got[900] == got[901] == [] and got[902] == [90]
     assert {len(r.leaks) for r in find_benchmark_passages(texts(rows), benchmark.limit(0)).collect()} == {0}
 
 
+def test_short_items_and_items_without_blanks_are_found():
+    chinese, thai = "水的沸点在海平面上是一百摄氏度", "เมืองหลวงของประเทศไทยคืออะไร"
+    index = BenchmarkIndex([("short", "Name the capital."), ("zh", chinese), ("th", thai)])
+    texts = ["name the", "capital", f"以前的文字{chinese}以后的文字", f"ก่อน{thai}หลัง", "Now NAME the capital, name the capital", None]
+    found = {(text, index.names[item]): start for text, item, _, start, _ in index.search(texts)}
+    assert sorted(found) == [(2, "zh"), (3, "th"), (4, "short")]
+    assert found[4, "short"] == 1
+
+
 def test_every_template_is_found_with_small_changes(spark, texts):
     rows = [(i, f"Some words before.\n{t.upper()}\nAnd some after it.") for i, (_, t) in enumerate(TEMPLATES)]
     rows += [(1000, None), (1001, ""), (1002, "The licence of the word is under the version of the work."), (1003, "x " * 60000)]

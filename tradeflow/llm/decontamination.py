@@ -10,6 +10,7 @@ among the benchmark items.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -26,9 +27,18 @@ from tradeflow.plans.tables import read_table
 RADIUS, BLOCKS, BLOCK_BITS = 7, 4, 16
 #: Items that one pass over the texts compares with; a larger benchmark takes several passes.
 PASS_ITEMS = 5000
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese put no blanks between words; there, every character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 FOUND = "array<struct<item: string, similarity: double, start: int, words: int>>"
 
 
+def _folded(text: str | None) -> str | None:
+    """``text`` in lower case, with blanks around the characters of scripts that have none."""
+    if not isinstance(text, str):
+        return None
+    return text.lower() if text.isascii() else UNSPACED.sub(r" \g<0> ", text.lower())
+
+
 def bit_counts(words: np.ndarray, kind: type = np.int64) -> np.ndarray:
     """How often each of the 64 hash bits is set in the words before every position.
 
@@ -86,16 +96,21 @@ def _directory(prints: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 class BenchmarkIndex:
-    """Benchmark items prepared for the search; items with fewer words than ``width`` are never found."""
+    """Benchmark items prepared for the search; items with fewer words than ``width`` are found where all their words stand in order."""
 
     def __init__(self, items: Sequence[tuple[str, str | None]], width: int = 5, threshold: float = 0.8):
         self.width, self.threshold = width, threshold
         self.names, self.lengths, self.shingles = [], [], []
+        self.short: dict[int, dict[int, list[int]]] = {}
         classes: dict[int, list[tuple[int, np.ndarray]]] = {}
         for name, text in items:
-            for _, words, _ in word_hashes([text.lower() if text else None], ALPHANUMERIC):
-                if len(words) >= width:
-                    classes.setdefault(self._window(len(words)), []).append((len(self.names), words))
+            for _, words, _ in word_hashes([_folded(text)], ALPHANUMERIC):
+                if len(words):
+                    if len(words) >= width:
+                        classes.setdefault(self._window(len(words)), []).append((len(self.names), words))
+                    else:
+                        whole = int(shingle_hashes(words, len(words))[0])
+                        self.short.setdefault(len(words), {}).setdefault(whole, []).append(len(self.names))
                     self.names.append(name)
                     self.lengths.append(len(words))
                     self.shingles.append(np.unique(shingle_hashes(words, width), return_counts=True))
@@ -132,10 +147,25 @@ class BenchmarkIndex:
         common = np.where(held[at] == own, np.minimum(counts[at], wanted), 0)
         return float((common * self.weights[item]).sum() / (wanted * self.weights[item]).sum())
 
+    def _short_items(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(text, item, first word)`` of the first place of each item with fewer words than ``width``."""
+        seen = set()
+        for length, items in self.short.items():
+            if len(words) < length:
+                continue
+            grams = shingle_hashes(words, length)
+            places = np.flatnonzero(np.isin(grams, np.array(list(items), np.uint64)))
+            for at, text in zip(places.tolist(), (np.searchsorted(bounds, places, side="right") - 1).tolist(), strict=True):
+                for item in items[int(grams[at])]:
+                    if at + length <= bounds[text + 1] and (text, item) not in seen:
+                        seen.add((text, item))
+                        yield text, item, at - int(bounds[text])
+
     def search(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, float, int, int]]:
         """``(text, item, similarity, first word, words)`` of the best place of each item in each text."""
-        lowered = [t.lower() if isinstance(t, str) else None for t in texts]
-        for first, words, bounds in word_hashes(lowered, ALPHANUMERIC):
+        for first, words, bounds in word_hashes([_folded(t) for t in texts], ALPHANUMERIC):
+            for text, item, start in self._short_items(words, bounds):
+                yield first + text, item, 1.0, start, self.lengths[item]
             if len(words) < self.width or not self.classes:
                 continue
             running = bit_counts(words, np.int16 if self.classes[-1].size < 1 << 15 else np.int64)
@@ -190,7 +220,8 @@ def find_benchmark_passages(
     """``docs`` with the column ``output`` (new or replaced): the benchmark items that each text holds.
 
     An item counts as held where a passage has at least ``threshold`` of its
-    weighted ``width``-word shingles; case and punctuation don't matter. Each
+    weighted ``width``-word shingles, and an item of fewer words where all of
+    them stand in order; case and punctuation don't matter. Each
     item is listed once per text, at its best place, in words. Texts without a
     leak, empty and null ones have an empty array. The driver reads the
     benchmark, ``PASS_ITEMS`` items at a time.
