@@ -61,10 +61,10 @@ def test_common_marks_are_compared_window_by_window(spark, monkeypatch):
 def test_many_copies_of_one_window_are_sorted_in_parts(monkeypatch):
     monkeypatch.setattr(P, "SORTED_BYTES", 50)
     copies = [(5, doc, 0, 3, 1, b"0123456789", True, doc == 7) for doc in range(40)]
-    others = [(9, doc, 0, 0, 2, b"abcdefghijk", False, False) for doc in range(40)]
+    others = [(9, doc, 0, 0, 2, b"abcdefghijk", False, False) for doc in range(100, 140)]
     batch = P._batch([list(c) for c in zip(*copies, *others)], P._STRETCH)
     got = [tuple(r.values()) for part in P._sorted_batches(iter([batch]), 10) for r in part.to_pylist()]
-    assert sorted(got) == sorted([(d, 0, 3, 13) for d in range(1, 40)] + [(d, 0, 0, 11) for d in range(1, 40)])
+    assert sorted(got) == sorted([(d, 0, 3, 13) for d in range(1, 40)] + [(d, 0, 0, 11) for d in range(101, 140)])
 
 
 def test_suffix_sort_survives_hash_collisions(monkeypatch):

@@ -11,8 +11,8 @@ only those suffixes are sorted that can have a partner:
 2. Stretches with the same mark meet. If the whole stretch is the same text, all but
    the earliest are repeats. A mark with a single text is done, unless its run of
    bytes comes more than once in the stretch, as in periodic text.
-3. For the other marks, the suffixes at all windows are sorted in a merge
-   sort. Two suffixes are compared through prefix hashes: a binary search finds how
+3. For the other marks, the suffixes at all windows are sorted, first by eight bytes
+   at once and then, where these are equal, in a merge sort. Two suffixes are compared through prefix hashes: a binary search finds how
    far they agree, and the next byte decides. Equal windows end up side by side, are
    checked byte by byte, and all but the earliest are repeats.
 
@@ -38,8 +38,8 @@ from tradeflow.plans.tables import read_table
 
 #: Bytes of the runs whose hashes mark the windows.
 SEED = 32
-#: Most windows in a stretch, and bytes of a text that are hashed at once.
-STRETCH, BLOCK = 64, 1 << 20
+#: Bytes of a text that are hashed at once.
+BLOCK = 1 << 20
 #: With more different texts than this under one mark, every window is compared on its own.
 COMMON = 4096
 #: Bytes of stretches that are sorted together.
@@ -72,7 +72,10 @@ def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """``(mark, content, start, windows, periodic)`` of the stretches of a text, block by block."""
+    """``(mark, content, start, windows, periodic)`` of the stretches of a text, block by block.
+
+    A stretch has at most ``length`` windows, which only periodic text would exceed.
+    """
     data, seed = np.frombuffer(text, np.uint8), min(SEED, length)
     for block in range(0, len(data) - length + 1, BLOCK):
         part = data[block : block + BLOCK + length - 1]
@@ -80,9 +83,9 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         hashes = mixed(PrefixHashes(part, 1).of(runs, seed))
         marks = _smallest_in_windows(hashes, length - seed + 1)
         first = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
-        pieces = -(-np.diff(np.append(first, len(marks))) // STRETCH)
+        pieces = -(-np.diff(np.append(first, len(marks))) // length)
         within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start = np.repeat(first, pieces) + within * STRETCH
+        start = np.repeat(first, pieces) + within * length
         windows = np.diff(np.append(start, len(marks)))
         content = mixed(PrefixHashes(part, 2).of(start, windows + (length - 1)))
         reach = windows + (length - seed)
@@ -256,11 +259,15 @@ def later_windows(marks: np.ndarray, parts: list[bytes], windows: np.ndarray, pl
     stretch = np.repeat(np.arange(len(parts)), windows)
     offset = np.arange(len(stretch)) - np.repeat(np.cumsum(windows) - windows, windows)
     suffix = (np.cumsum(sizes) - sizes)[stretch] + offset
-    order = np.argsort(marks[stretch], kind="stable")
+    head = np.zeros(len(suffix), np.uint64)
+    for i in range(min(8, length)):
+        head = (head << np.uint64(8)) | data[suffix + i]
+    order = np.lexsort([head, marks[stretch]])
+    groups = np.cumsum(np.append(True, (np.diff(head[order]) != 0) | (np.diff(marks[stretch][order]) != 0)))
     seed, equal = 3, None
     while equal is None:
         suffixes = Suffixes(data, length, seed)
-        ranked = suffixes.merge_sort(suffix[order], marks[stretch][order])
+        ranked = suffixes.merge_sort(suffix[order], groups)
         equal, seed = suffixes.equal_neighbours(ranked), seed + 1
     number = np.empty(len(data), np.int64)
     number[ranked] = np.cumsum(~equal)
