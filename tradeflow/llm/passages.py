@@ -25,6 +25,7 @@ stretches it sorts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,27 +49,40 @@ SORTED_BYTES = 1 << 21
 _FIRST = -(1 << 63)
 
 
+@lru_cache
+def _byte_numbers(seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+
+
 class PrefixHashes:
     """Hashes of any part of ``data``, from one running sum."""
 
     def __init__(self, data: np.ndarray, seed: int):
         self.powers, self.inverse = _powers(1 << max(20, len(data).bit_length()))
-        numbers = np.random.default_rng(seed).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(numbers[data] * self.powers[: len(data)], out=self.sums[1:])
+        np.cumsum(_byte_numbers(seed)[data] * self.powers[: len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         return (self.sums[start + size] - self.sums[start]) * self.inverse[start]
 
+    def every(self, size: int) -> np.ndarray:
+        """The hashes of all runs of ``size`` bytes, in order."""
+        sums = self.sums[size:] - self.sums[:-size]
+        return sums * self.inverse[: len(sums)]
+
+
+def _smallest_in_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The minimum of every ``width`` neighbours, from running minima of blocks in both directions.
 
-def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` neighbours, from running minima of blocks in both directions."""
+    Also returns the places that may hold such a minimum: those where a running minimum is reached.
+    """
     padded = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
     padded[: len(values)] = values
     blocks = padded.reshape(-1, width)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[: len(values) - width + 1], ahead[width - 1 : len(values)])
+    reached = np.flatnonzero((padded == ahead) | (padded == behind))
+    return np.minimum(behind[: len(values) - width + 1], ahead[width - 1 : len(values)]), reached
 
 
 def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -79,19 +93,19 @@ def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
     data, seed = np.frombuffer(text, np.uint8), min(SEED, length)
     for block in range(0, len(data) - length + 1, BLOCK):
         part = data[block : block + BLOCK + length - 1]
-        runs = np.arange(len(part) - seed + 1)
-        hashes = mixed(PrefixHashes(part, 1).of(runs, seed))
-        marks = _smallest_in_windows(hashes, length - seed + 1)
+        hashes = mixed(PrefixHashes(part, 1).every(seed))
+        marks, lowest = _smallest_in_windows(hashes, length - seed + 1)
         first = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]]))
         pieces = -(-np.diff(np.append(first, len(marks))) // length)
         within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         start = np.repeat(first, pieces) + within * length
         windows = np.diff(np.append(start, len(marks)))
         content = mixed(PrefixHashes(part, 2).of(start, windows + (length - 1)))
-        reach = windows + (length - seed)
-        begin = np.cumsum(reach) - reach
-        inside = hashes[np.arange(reach.sum()) + np.repeat(start - begin, reach)] == np.repeat(marks[start], reach)
-        yield marks[start], content, start + block, windows, np.add.reduceat(inside, begin, dtype=np.int64) > 1
+        begin = np.searchsorted(lowest, start)
+        reach = np.searchsorted(lowest, start + windows + (length - seed)) - begin
+        at = np.cumsum(reach) - reach
+        inside = hashes[lowest[np.arange(reach.sum()) + np.repeat(begin - at, reach)]] == np.repeat(marks[start], reach)
+        yield marks[start], content, start + block, windows, np.add.reduceat(inside, at, dtype=np.int64) > 1
 
 
 def _later(keys: list[np.ndarray], place: list[np.ndarray]) -> np.ndarray:
@@ -174,7 +188,7 @@ def _stretch_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator
                     out.append((stretch["mark"], doc, key, start, windows, part, False, False))
                     continue
                 data = np.frombuffer(part, np.uint8)
-                hashes = [mixed(PrefixHashes(data, seed).of(np.arange(windows), length)) for seed in (1, 2)]
+                hashes = [mixed(PrefixHashes(data, seed).every(length)) for seed in (1, 2)]
                 single += [(a, b, doc, key, start + i, part[i : i + length]) for i, (a, b) in enumerate(zip(*hashes))]
         if single:
             *columns, parts = zip(*single)
@@ -195,12 +209,16 @@ class Suffixes:
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """How many bytes each pair of suffixes shares, by binary search over equal prefix hashes."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length)
+        shared = np.full(len(a), self.length)
+        rest = np.flatnonzero(self.hashes.of(a, self.length) != self.hashes.of(b, self.length))
+        a, b = a[rest], b[rest]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length - 1)
         while (low < high).any():
             middle = (low + high + 1) // 2
             equal = self.hashes.of(a, middle) == self.hashes.of(b, middle)
             low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
-        return low
+        shared[rest] = low
+        return shared
 
     def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         """True where suffix ``a`` sorts before ``b``, or is equal where that counts."""
@@ -253,7 +271,10 @@ class Suffixes:
 
 
 def later_windows(marks: np.ndarray, parts: list[bytes], windows: np.ndarray, place: list[np.ndarray], length: int) -> np.ndarray:
-    """True for every window of the stretches ``parts`` that occurs at an earlier place under the same mark."""
+    """True for every window of the stretches ``parts`` that occurs at an earlier place under the same mark.
+
+    Under each mark the stretches must come in the order of ``place``.
+    """
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = windows + length - 1
     stretch = np.repeat(np.arange(len(parts)), windows)
@@ -269,10 +290,18 @@ def later_windows(marks: np.ndarray, parts: list[bytes], windows: np.ndarray, pl
         suffixes = Suffixes(data, length, seed)
         ranked = suffixes.merge_sort(suffix[order], groups)
         equal, seed = suffixes.equal_neighbours(ranked), seed + 1
-    number = np.empty(len(data), np.int64)
-    number[ranked] = np.cumsum(~equal)
-    doc, key, start = place
-    return _later([marks[stretch], number[suffix]], [doc[stretch], key[stretch], start[stretch] + offset])
+    same = np.ones(len(parts), bool)
+    same[0] = False
+    for column in [marks, *place]:
+        same[1:] &= column[1:] == column[:-1]
+    order_of_place = np.maximum.accumulate(np.where(same, 0, np.cumsum(windows) - windows))[stretch] + offset
+    at = np.empty(len(data), np.int64)
+    at[suffix] = np.arange(len(suffix))
+    window, first = at[ranked], np.flatnonzero(~equal)
+    earliest = np.minimum.reduceat(order_of_place[window], first)
+    later = np.empty(len(suffix), bool)
+    later[window] = order_of_place[window] > np.repeat(earliest, np.diff(np.append(first, len(window))))
+    return later
 
 
 def _sorted_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
