@@ -22,6 +22,7 @@ from tradeflow.operators.edges import (
     pair_price_quantiles,
     prepare_edges,
 )
+from tradeflow.operators.returns import first_returns
 from tradeflow.plans.tables import read_table
 from tradeflow.session import new_state_dir
 
@@ -264,3 +265,29 @@ SELECT origin, destination, CAST(position AS INTEGER) AS position, price, quanti
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_quantity
 FROM ({PREPARE_DB_EDGES_SQL})
 """
+
+
+def trace_return_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each trade, the first later trade the other way at a higher unit price."""
+    rows = T.drop_zero_quantity(trade_rows(spark, tables_dir).dropna(subset=["origin", "destination", "price", "transaction_date"]))
+    priced = rows.select("id", "origin", "destination", F.col("transaction_date").alias("date"), unit_price("price", "quantity").alias("price"))
+    return first_returns(priced).select(
+        "id",
+        F.col("date").alias("transaction_date"),
+        F.col("price").alias("unit_price"),
+        "return_id",
+        "return_date",
+        F.col("return_price").alias("return_unit_price"),
+    )
+
+
+TRACE_RETURN_TRADES_SQL = f"""
+WITH trades AS (
+  SELECT id, origin, destination, transaction_date, {UNIT_PRICE_SQL} AS unit_price FROM trade_rows
+  WHERE quantity <> 0 AND price IS NOT NULL AND transaction_date IS NOT NULL AND origin <> destination
+), numbered AS (SELECT *, row_number() OVER () AS n FROM trades)
+SELECT a.id, a.transaction_date, a.unit_price, b.id AS return_id, b.transaction_date AS return_date, b.unit_price AS return_unit_price
+FROM numbered a JOIN trades b ON a.origin = b.destination AND a.destination = b.origin
+WHERE a.unit_price > 0 AND b.transaction_date > a.transaction_date AND b.unit_price > a.unit_price
+QUALIFY row_number() OVER (PARTITION BY a.n ORDER BY b.transaction_date, b.unit_price, b.id) = 1
+"""
