@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from tradeflow.operators import graph as G
+from tradeflow.operators.reconcile import reconcile_edges
 from tradeflow.schemas import STORED_EDGES
 from tradeflow.sources.graph_store import GraphStore
 
@@ -101,3 +103,46 @@ def test_a_named_load_repeated_after_an_upsert_stays_single(spark, scratch):
     store.load(batch(spark, [("FRA", "DEU")], ["a"]), load="batch-1")
     store.load(batch(spark, [("FRA", "ESP")], ["c"]), load="batch-2")
     assert sorted(r[0] for r in store.edges().select("edge_id").collect()) == ["a", "b", "c"]
+
+
+def test_a_load_stopped_midway_is_complete_after_an_upsert_and_its_replay(spark, scratch):
+    store = fresh_store(spark, scratch)
+    store.load(batch(spark, [("FRA", "DEU")], ["a"]), load="batch-1")
+    os.makedirs(f"{store.edges_path}/load=batch-2")
+    store.upsert_edges(batch(spark, [("DEU", "ESP")], ["b"]))
+    store.load(batch(spark, [("FRA", "ESP")], ["c"]), load="batch-2")
+    assert sorted(r[0] for r in store.edges().select("edge_id").collect()) == ["a", "b", "c"]
+
+
+def test_an_upsert_that_empties_a_load_leaves_no_old_edge(spark, scratch):
+    store = fresh_store(spark, scratch)
+    store.load(batch(spark, PAIRS[:1], ["a"]), load="first")
+    store.load(batch(spark, PAIRS[:1], ["a"]), load="second")
+    store.upsert_edges(batch(spark, [("ITA", "ESP")], ["a"]))
+    assert [(r.edge_id, r.origin) for r in store.edges().collect()] == [("a", "ITA")]
+
+
+def test_loads_leave_given_tables_alone(spark, scratch):
+    given = batch(spark, PAIRS)
+    store = GraphStore(spark, f"{scratch}/graph", spark.createDataFrame([("FRA",)], "code string"), given)
+    assert store.edges().count() == 3
+    store.load(batch(spark, [("ITA", "FRA")], ["x"]))
+    assert store.edges().count() == 4
+    assert sorted(r.code for r in store.vertices().collect()) == ["FRA", "ITA"]
+    assert [r.edge_id for r in spark.read.parquet(store.edges_path).collect()] == ["x"]
+
+
+def test_every_status_of_a_stored_edge(spark):
+    day, new = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+
+    def trade(ident, origin, price, at):
+        return (ident, origin, "DEU", "", price, 1, "kg", dt.date(2020, 1, 1), at)
+
+    rows = [trade("current", "FRA", 10, new), trade("current", "FRA", 9, day), trade("outdated", "FRA", 11, new), trade("outdated", "FRA", 10, day)]
+    rows += [trade("missing", "FRA", 10, day), trade("blocked", None, 10, new), trade("blocked", "FRA", 10, day)]
+    schema = EDGE.replace("edge_id", "id").replace(" date date", " transaction_date date") + ", ingested_at timestamp"
+    transactions = spark.createDataFrame(rows + rows[:3], schema)
+    stored = batch(spark, [("FRA", "DEU")] * 6, ["current", "current", "outdated", "blocked", "unknown", None])
+    got = {r.id: (r.stored, r.status) for r in reconcile_edges(transactions, stored).collect()}
+    counts = {"current": 2, "outdated": 1, "missing": 0, "blocked": 1, "unknown": 1}
+    assert got == {status: (n, status) for status, n in counts.items()}

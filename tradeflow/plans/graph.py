@@ -1,9 +1,9 @@
 """Jobs on the stored trade graph: vertex merges, endpoint checks, loads and upserts.
 
-Jobs that change a graph never touch their input tables. They copy the given
-vertex and edge tables into a fresh graph store under the session's state
-folder (``spark.checkpoint.dir``), apply the load there in the order a store
-needs (new vertices before edges), and return the loaded rows read back.
+Jobs that change a graph never touch their input tables. They open a graph store
+on top of the given vertex and edge tables, under the session's state folder
+(``spark.checkpoint.dir``), write there only what is new (vertices before edges),
+and return the edges read back.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradeflow.functions.pricing import UNIT_PRICE_SQL, unit_price
 from tradeflow.functions.sampling import batch_line_key, sample_by_key
 from tradeflow.operators import graph as G
 from tradeflow.operators import transactions as T
+from tradeflow.operators.reconcile import reconcile_edges
 from tradeflow.plans.tables import read_table
 from tradeflow.schemas import STORED_EDGES
 from tradeflow.session import new_state_dir
@@ -25,11 +27,10 @@ from tradeflow.sources.synthetic import generate_transactions
 EDGE_COLUMNS = STORED_EDGES.fieldNames()
 
 
-def stored_copy(spark: SparkSession, tables_dir: str, job: str) -> GraphStore:
-    """A fresh graph store holding a copy of ``graph_nodes`` and ``graph_edges``."""
-    store = GraphStore(spark, new_state_dir(spark, job))
-    store.replace(read_table(spark, tables_dir, "graph_nodes"), read_table(spark, tables_dir, "graph_edges"))
-    return store
+def stored_graph(spark: SparkSession, tables_dir: str, job: str) -> GraphStore:
+    """The stored graph, ready for loads that leave ``graph_nodes`` and ``graph_edges`` as they are."""
+    tables = (read_table(spark, tables_dir, name) for name in ("graph_nodes", "graph_edges"))
+    return GraphStore(spark, new_state_dir(spark, job), *tables)
 
 
 def distinct_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,12 +48,10 @@ SELECT DISTINCT code FROM (
 def merge_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored vertices plus the transaction endpoint codes not yet stored, flagged ``is_new``.
 
-    The new codes are appended to a copy of the vertex table; the merged set
-    is read back from it.
+    Only the new codes are written; the merged set is read back.
     """
-    store = GraphStore(spark, new_state_dir(spark, "merge_vertices"))
+    store = stored_graph(spark, tables_dir, "merge_vertices")
     nodes = read_table(spark, tables_dir, "graph_nodes")
-    store.replace(nodes, spark.createDataFrame([], STORED_EDGES))
     store.merge_vertices(read_table(spark, tables_dir, "trade_rows"))
     stored = nodes.select(F.col("code").alias("_old"))
     return (
@@ -199,12 +198,12 @@ def import_db_trades(
     category: str = "1201",
     dates: tuple[str, str] = ("1900-01-01", "2100-12-31"),
 ) -> DataFrame:
-    """Import one category and date range of the transaction table into a copy of the stored graph.
+    """Import one category and date range of the transaction table into the stored graph.
 
     The filters are DataFrame predicates, so they reach the table's scan
     (Parquet here; a JDBC source pushes them into its queries the same way).
     """
-    store = stored_copy(spark, tables_dir, "import_db_trades")
+    store = stored_graph(spark, tables_dir, "import_db_trades")
     import_transactions(store, read_table(spark, tables_dir, "trade_rows"), category, dates, name="db")
     return store.edges().select(*EDGE_COLUMNS)
 
@@ -220,18 +219,28 @@ WHERE product_category = '1201' AND transaction_date BETWEEN DATE '1900-01-01' A
 
 
 def load_mock_trades(spark: SparkSession, tables_dir: str, n: int = 100_000, seed: int = 0) -> DataFrame:
-    """Generate ``n`` mock transactions over the country codes and load them into a copy of the graph.
+    """Generate ``n`` mock transactions over the country codes and load them into the stored graph.
 
     Returns the appended edges (unit ``kg``).
     """
     mock = generate_transactions(spark, n, read_table(spark, tables_dir, "countries"), seed)
-    store = stored_copy(spark, tables_dir, "load_mock_trades")
+    store = stored_graph(spark, tables_dir, "load_mock_trades")
     store.load(T.to_stored_edges(mock, default_unit="kg"))
     return store.edges().join(mock.select(F.col("tid").alias("edge_id")), "edge_id", "left_semi").select(
         *EDGE_COLUMNS
     )
 
 
+def file_edges(edges: DataFrame) -> DataFrame:
+    """Edges of files as stored edges: their price is a unit price, their id ``batch_id-line_no`` if they have one.
+
+    Lines with a null endpoint match no vertex and are left out.
+    """
+    known = edges.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
+    edge_id = batch_line_key() if "batch_id" in edges.columns else F.lit(None).cast("string")
+    return known.select(edge_id.alias("edge_id"), "origin", "destination", F.col("price").alias("unit_price"), "quantity")
+
+
 def import_edge_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each edge batch as a CSV file with a header, read it back by header name, and load it.
 
@@ -243,14 +252,16 @@ def import_edge_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     folder = new_state_dir(spark, "import_edge_file")
     batches_as_edge_csv(read_table(spark, tables_dir, "price_edges"), f"{folder}/files")
-    edges = read_edges_csv_lines(spark, f"{folder}/files")
-    store = GraphStore(spark, f"{folder}/graph")
-    store.replace(read_table(spark, tables_dir, "graph_nodes"), spark.createDataFrame([], STORED_EDGES))
-    matched = edges.where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
-    store.merge_vertices(matched)
-    store.append_rows(matched, "priced_edges")
-    return store.table("priced_edges").select(
-        "batch_id", "line_no", "origin", "destination", "price", "quantity"
+    store = stored_graph(spark, tables_dir, "import_edge_file")
+    store.load(file_edges(read_edges_csv_lines(spark, f"{folder}/files")), load="edge_files")
+    line = F.split("edge_id", "-")
+    return store.edges().where(F.col("load") == "edge_files").select(
+        line[0].cast("bigint").alias("batch_id"),
+        line[1].cast("bigint").alias("line_no"),
+        "origin",
+        "destination",
+        F.col("unit_price").alias("price"),
+        "quantity",
     )
 
 
@@ -261,17 +272,20 @@ WHERE origin IS NOT NULL AND destination IS NOT NULL
 
 
 def upsert_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the latest version of each transaction into a copy of the stored edges by id.
+    """Merge the latest version of each transaction into the stored edges by id.
 
-    Updates with a null endpoint are quarantined. The merged table is written
-    to a new folder and then made current, so a stop midway leaves the old
-    table intact and a rerun gives the same result.
+    Updates with a null endpoint are quarantined. The merged graph is written
+    once, vertices first, and leaves the given tables as they are.
     """
-    store = stored_copy(spark, tables_dir, "upsert_graph_edges")
-    latest = T.latest_version(read_table(spark, tables_dir, "trade_rows"))
+    folder = new_state_dir(spark, "upsert_graph_edges")
+    T.latest_version(read_table(spark, tables_dir, "trade_rows")).write.parquet(f"{folder}/latest")
+    latest = spark.read.parquet(f"{folder}/latest")
+    store = GraphStore(spark, f"{folder}/graph")
     store.quarantine(T.missing_endpoints(latest), "upsert")
     updates = T.to_stored_edges(T.has_endpoints(latest))
-    store.upsert_edges(updates)
+    nodes = read_table(spark, tables_dir, "graph_nodes").select("code")
+    edges = read_table(spark, tables_dir, "graph_edges").select(*EDGE_COLUMNS)
+    store.replace(nodes.unionByName(G.new_vertices(nodes, updates)), G.upsert_edges(edges, updates))
     return store.edges().select(*EDGE_COLUMNS)
 
 
@@ -292,3 +306,62 @@ WHERE edge_id IS NULL OR edge_id NOT IN (SELECT id FROM latest)
 UNION ALL
 SELECT id, origin, destination, description, price, quantity, unit, transaction_date FROM latest
 """
+
+
+def merged_graph_corridors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import the edge files into the stored graph, then report every corridor over both kinds of edges.
+
+    Per directed pair: its edges from transactions and from files, and the range of
+    their unit prices.
+    """
+    store = stored_graph(spark, tables_dir, "merged_graph_corridors")
+    store.load(file_edges(read_table(spark, tables_dir, "price_edges")), load="edge_files")
+    price = F.coalesce("unit_price", unit_price("price", "quantity"))
+    from_file = (F.coalesce("load", F.lit("")) == "edge_files").cast("bigint")
+    return store.edges().groupBy("origin", "destination").agg(
+        F.sum(1 - from_file).cast("bigint").alias("stored_edges"),
+        F.sum(from_file).alias("file_edges"),
+        F.min(price).alias("min_unit_price"),
+        F.max(price).alias("max_unit_price"),
+    )
+
+
+MERGED_GRAPH_CORRIDORS_SQL = f"""
+WITH merged AS (
+  SELECT origin, destination, 1 AS stored, {UNIT_PRICE_SQL} AS unit_price FROM graph_edges
+  UNION ALL
+  SELECT origin, destination, 0, price FROM price_edges WHERE origin IS NOT NULL AND destination IS NOT NULL
+)
+SELECT origin, destination, CAST(sum(stored) AS BIGINT) AS stored_edges, CAST(sum(1 - stored) AS BIGINT) AS file_edges,
+       min(unit_price) AS min_unit_price, max(unit_price) AS max_unit_price
+FROM merged GROUP BY origin, destination
+"""
+
+
+def reconcile_stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which transactions are missing, outdated or unknown in the stored graph."""
+    return reconcile_edges(read_table(spark, tables_dir, "trade_rows"), read_table(spark, tables_dir, "graph_edges"))
+
+
+RECONCILE_STORED_EDGES_SQL = """
+WITH newest AS (
+  SELECT * FROM trade_rows QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY id)
+), checked AS (
+  SELECT edge_id, EXISTS (
+    SELECT 1 FROM newest n
+    WHERE n.id = e.edge_id AND n.origin IS NOT DISTINCT FROM e.origin AND n.destination IS NOT DISTINCT FROM e.destination
+      AND n.description IS NOT DISTINCT FROM e.description AND n.price IS NOT DISTINCT FROM e.price
+      AND n.quantity IS NOT DISTINCT FROM e.quantity AND n.unit IS NOT DISTINCT FROM e.unit
+      AND n.transaction_date IS NOT DISTINCT FROM e.date
+  ) AS same
+  FROM graph_edges e WHERE edge_id IS NOT NULL
+), stored AS (
+  SELECT edge_id, count(*) AS n, bool_and(same) AS same FROM checked GROUP BY edge_id
+), wanted AS (
+  SELECT id, bool_or(origin IS NOT NULL AND destination IS NOT NULL) AS loadable FROM newest GROUP BY id
+)
+SELECT coalesce(id, edge_id) AS id, CAST(coalesce(n, 0) AS BIGINT) AS stored,
+       CASE WHEN id IS NULL THEN 'unknown' WHEN NOT loadable THEN 'blocked' WHEN n IS NULL THEN 'missing'
+            WHEN same THEN 'current' ELSE 'outdated' END AS status
+FROM wanted FULL JOIN stored ON id = edge_id
+"""

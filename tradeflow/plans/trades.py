@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeflow.functions.pricing import unit_price
+from tradeflow.functions.pricing import UNIT_PRICE_SQL, unit_price
 from tradeflow.operators import countries as C
 from tradeflow.operators import transactions as T
 from tradeflow.operators.edges import (
@@ -26,14 +26,6 @@ from tradeflow.operators.returns import first_returns
 from tradeflow.plans.tables import read_table
 from tradeflow.session import new_state_dir
 
-# DuckDB: the unit price rounded to the cent by the exact binary value of the
-# double quotient (printf rounds the exact value, half cents to even).
-UNIT_PRICE_SQL = (
-    "CASE WHEN quantity <> 0 THEN CAST(printf('%.2f', CAST(price AS DOUBLE) / quantity) "
-    "AS DECIMAL(18,2)) END"
-)
-
-
 def trade_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trade_rows")
 

@@ -1,21 +1,16 @@
 """The stored trade graph: a vertex table and an edge table in Parquet.
 
-``vertices/`` holds ``code, loaded_at``; the edge table holds the stored edge
-columns plus ``loaded_at``. Two tables cannot commit together, so every load
-writes new vertices before edges: a failure never leaves an edge whose
-endpoints are missing. Retried edge appends duplicate rows, as any append-only
-store does; ``repeated_edges`` finds them and :meth:`GraphStore.upsert_edges`
-replaces rows by id.
-
-The edge table is kept in numbered generations ``edges/g=NNNNNN``, each made
-of load folders ``load=NAME``. An append writes a new load folder of the
-current generation; appending again under the same name replaces that load,
-so a retried load with a fixed name (such as a stream's batch id) is written
-once. A rewrite (replace or upsert) writes the next generation and then a
-``_COMMITTED`` marker; the current generation is the highest one with a
-marker. A rewrite stopped midway therefore leaves the previous generation
-current, and rerunning it writes the same generation again. Rows with a null
-endpoint go to ``quarantine/<name>/``.
+``vertices/`` holds ``code, loaded_at``. ``edges/`` holds all edges of the graph:
+those of transactions carry a total ``price``, those of edge files a
+``unit_price``. It is partitioned by ``load``, the name under which edges were
+added, and Spark replaces whole partitions when it writes. A load that is repeated
+after a stop therefore takes the place of what it wrote before.
+
+Two tables cannot commit together, so every load writes new vertices before edges:
+a failure never leaves an edge whose endpoints are missing.
+
+A store can stand on tables that it must not change. They are read together with
+the store's own tables, and loads write only what is new.
 """
 
 from __future__ import annotations
@@ -24,132 +19,108 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tradeflow.operators.graph import append_edges, new_vertices
+from tradeflow.schemas import PRICE, STORED_EDGES, VERTICES
+from tradeflow.session import path_exists
+
+_LOADED_AT = T.StructField("loaded_at", T.TimestampType())
+_VERTEX_TABLE = T.StructType([*VERTICES.fields, _LOADED_AT])
+_EDGE_TABLE = T.StructType([*STORED_EDGES.fields, T.StructField("unit_price", PRICE), _LOADED_AT, T.StructField("load", T.StringType())])
 
-from tradeflow.operators.graph import new_vertices, upsert_edges
-from tradeflow.schemas import STORED_EDGES
-from tradeflow.session import list_dirs, path_exists, read_text_file, write_text_file
+#: Load of edges that an upsert added; those it replaced stay in their load.
+UPSERTED = "upserted"
 
-#: Start of the folder names of loads that were given no name and are never repeated.
-UNNAMED = "once-"
+
+def _as_table(df: DataFrame, table: T.StructType) -> DataFrame:
+    """The columns of ``table``, typed; a missing load time is now, other missing columns are null."""
+    missing = {f.name: F.lit(None) for f in table.fields} | {"loaded_at": F.current_timestamp()}
+    return df.select(*((F.col(f.name) if f.name in df.columns else missing[f.name]).cast(f.dataType).alias(f.name) for f in table.fields))
 
 
 class GraphStore:
-    """A graph kept as Parquet tables under ``path``."""
+    """A graph kept as Parquet tables under ``path``, on top of given vertices and edges if there are any."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, vertices: DataFrame | None = None, edges: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._given = {"vertices": vertices, "edges": edges}
 
-    # -- locations -------------------------------------------------------------
     @property
     def vertices_path(self) -> str:
         return f"{self.path}/vertices"
 
-    def _generation_path(self, number: int) -> str:
-        return f"{self.path}/edges/g={number:06d}"
-
-    def _current_generation(self) -> int:
-        finished = [
-            int(name.split("=", 1)[1])
-            for name in list_dirs(self.spark, f"{self.path}/edges")
-            if name.startswith("g=")
-            and path_exists(self.spark, f"{self.path}/edges/{name}/_COMMITTED")
-        ]
-        return max(finished, default=0)
-
     @property
     def edges_path(self) -> str:
-        """Folder of the current edge generation."""
-        return self._generation_path(self._current_generation())
+        return f"{self.path}/edges"
 
     def quarantine_path(self, name: str) -> str:
         return f"{self.path}/quarantine/{name}"
 
-    def table_path(self, name: str) -> str:
-        return f"{self.path}/tables/{name}"
+    def _own(self, name: str, table: T.StructType) -> DataFrame:
+        path = f"{self.path}/{name}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], table)
+        return self.spark.read.schema(table).parquet(path)
+
+    def _whole(self, name: str, table: T.StructType) -> DataFrame:
+        given, own = self._given[name], self._own(name, table)
+        return own if given is None else append_edges(_as_table(given, table), own)
 
     # -- reads ---------------------------------------------------------------
     def vertices(self) -> DataFrame:
-        return self.spark.read.parquet(self.vertices_path)
+        return self._whole("vertices", _VERTEX_TABLE)
 
     def edges(self) -> DataFrame:
-        """The edges of the current generation, all loads together."""
-        cols = STORED_EDGES.fieldNames() + ["loaded_at"]
-        return self.spark.read.parquet(self.edges_path).select(*cols)
-
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.table_path(name))
+        """All edges with their ``load``, which is null for given edges; those of edge files have a ``unit_price``."""
+        # Rows without endpoints only hold the place of an emptied load.
+        return self._whole("edges", _EDGE_TABLE).where(F.col("origin").isNotNull() & F.col("destination").isNotNull())
 
     def quarantined(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_path(name))
 
     # -- writes --------------------------------------------------------------
-    @staticmethod
-    def _stamp(df: DataFrame) -> DataFrame:
-        if "loaded_at" in df.columns:
-            return df
-        return df.withColumn("loaded_at", F.current_timestamp())
-
-    def _edge_columns(self, edges: DataFrame) -> DataFrame:
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in STORED_EDGES.fields]
-        return self._stamp(edges).select(*cols, F.col("loaded_at").cast("timestamp"))
+    def _write_edges(self, edges: DataFrame, overwrite: str) -> None:
+        edges.write.mode("overwrite").option("partitionOverwriteMode", overwrite).partitionBy("load").parquet(self.edges_path)
 
     def replace(self, vertices: DataFrame, edges: DataFrame) -> None:
-        """Overwrite the vertex table, then write the edges as the next generation."""
-        keep = ["code"] + [c for c in ["loaded_at"] if c in vertices.columns]
-        self._stamp(vertices.select(*keep)).write.mode("overwrite").parquet(self.vertices_path)
-        self._write_generation(self._edge_columns(edges))
-
-    def _write_generation(self, edges: DataFrame) -> None:
-        current = self._current_generation()
-        names = {name.removeprefix("load=") for name in list_dirs(self.spark, self._generation_path(current))}
-        named = {name for name in names if name != "base" and not name.startswith(UNNAMED)} | self._merged_loads()
-        target = self._generation_path(current + 1)
-        edges.write.mode("overwrite").parquet(f"{target}/load=base")
-        marker = f"{target}/_COMMITTED"
-        if not path_exists(self.spark, marker):
-            write_text_file(self.spark, marker, "\n".join(sorted(named)))
-
-    def _merged_loads(self) -> set[str]:
-        """Named loads whose edges a rewrite has taken into, or replaced in, the current generation."""
-        marker = f"{self.edges_path}/_COMMITTED"
-        return set(read_text_file(self.spark, marker).split("\n")) - {""} if path_exists(self.spark, marker) else set()
+        """Overwrite the store's own vertex table, then its edge table."""
+        _as_table(vertices, _VERTEX_TABLE).write.mode("overwrite").parquet(self.vertices_path)
+        self._write_edges(_as_table(edges, _EDGE_TABLE).withColumn("load", F.lit("all")), "static")
 
     def merge_vertices(self, edges: DataFrame) -> None:
         """Append the endpoint codes of ``edges`` that are not stored yet."""
         fresh = new_vertices(self.vertices(), edges)
-        self._stamp(fresh).write.mode("append").parquet(self.vertices_path)
+        _as_table(fresh, _VERTEX_TABLE).write.mode("append").parquet(self.vertices_path)
 
-    def append_edges(self, edges: DataFrame, load: str | None = None) -> None:
-        """Append edges with a load time as the load ``load``; call :meth:`merge_vertices` first.
+    def load(self, edges: DataFrame, load: str | None = None) -> None:
+        """Merge the endpoints as vertices, then add the edges as the load ``load``.
 
-        Without a name the load gets a new one; with a name, an earlier load
-        of that name is replaced, so retrying it does not double its rows. A
-        named load that a rewrite of the edges has taken in since is skipped.
+        Without a name the load gets a new one, so loading the same edges again
+        doubles them. With a name, an earlier load of that name is replaced.
         """
-        if load in self._merged_loads():
-            return
-        name = load or f"{UNNAMED}{uuid.uuid4().hex}"
-        self._edge_columns(edges).write.mode("overwrite").parquet(f"{self.edges_path}/load={name}")
-
-    def load(self, edges: DataFrame, load: str | None = None) -> None:
-        """Merge the endpoints as vertices, then append the edges."""
         self.merge_vertices(edges)
-        self.append_edges(edges, load)
+        self._write_edges(_as_table(edges, _EDGE_TABLE).withColumn("load", F.lit(load or uuid.uuid4().hex)), "dynamic")
 
     def upsert_edges(self, updates: DataFrame) -> None:
-        """Replace stored edges by ``edge_id`` with ``updates`` (one row per id), vertices first.
+        """Replace the store's own edges by ``edge_id`` with ``updates`` (one row per id), vertices first.
 
-        The merged table is the next generation; the current one is read,
-        never modified, so the merge can be rerun after a stop.
+        Only loads with a replaced edge are written again. After a stop midway,
+        running the same upsert again gives the full result.
         """
         self.merge_vertices(updates)
-        merged = upsert_edges(self.edges(), self._edge_columns(updates))
-        self._write_generation(merged)
-
-    def append_rows(self, rows: DataFrame, name: str) -> None:
-        """Append rows to a side table of the store (such as priced edges read from files)."""
-        self._stamp(rows).write.mode("append").parquet(self.table_path(name))
+        stored = self._own("edges", _EDGE_TABLE)
+        updates = _as_table(updates, _EDGE_TABLE).drop("load")
+        homes = stored.join(updates.select("edge_id"), "edge_id", "left_semi").select("edge_id", "load").distinct()
+        touched = homes.select("load").unionByName(self.spark.createDataFrame([(UPSERTED,)], "load string")).distinct()
+        kept = stored.join(touched, "load", "left_semi").join(updates.select("edge_id"), "edge_id", "left_anti")
+        home = homes.groupBy("edge_id").agg(F.min("load").alias("load"))
+        placed = updates.join(home, "edge_id", "left").withColumn("load", F.coalesce("load", F.lit(UPSERTED)))
+        # Spark leaves a partition alone that gets no rows, so each gets one without endpoints.
+        places = touched.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in _EDGE_TABLE.fields[:-1]), "load")
+        kept = kept.where(F.col("origin").isNotNull())
+        self._write_edges(kept.unionByName(placed).unionByName(places), "dynamic")
 
     def quarantine(self, rows: DataFrame, name: str) -> None:
         """Append rows an import refused, for repair."""

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradeflow.operators import transactions as T
 from tradeflow.operators.edges import prepare_edges
-from tradeflow.session import is_file, list_dirs, new_state_dir, path_exists, write_text_file
+from tradeflow.session import is_file, list_dirs, new_state_dir, path_exists
 from tradeflow.sources.graph_store import GraphStore
 
 PAIR = ["origin", "destination"]
@@ -175,15 +175,12 @@ def import_stream(rows: DataFrame, store: GraphStore, state_dir: str, name: str
 
 
 def import_trades_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Stream the transaction table into a copy of the stored graph; returns the stored edges."""
+    """Stream the transaction table into the stored graph; returns its edges."""
     from tradeflow.plans.graph import EDGE_COLUMNS
     from tradeflow.plans.tables import read_table
 
     state = state_dir or new_state_dir(spark, "import_trades_stream")
-    store = GraphStore(spark, f"{state}/graph")
-    seeded = f"{state}/graph/_SEEDED"
-    if not path_exists(spark, seeded):
-        store.replace(read_table(spark, tables_dir, "graph_nodes"), read_table(spark, tables_dir, "graph_edges"))
-        write_text_file(spark, seeded, "")
+    tables = (read_table(spark, tables_dir, name) for name in ("graph_nodes", "graph_edges"))
+    store = GraphStore(spark, f"{state}/graph", *tables)
     import_stream(read_arriving(spark, f"{tables_dir.rstrip('/')}/trade_rows.parquet"), store, state)
     return store.edges().select(*EDGE_COLUMNS)
