@@ -4,7 +4,7 @@ Whether a loop can start at a country, how short it can be and at which prices i
 closes depends only on the lowest price at which a rising way reaches each other
 country. One label per start and country holds that price; each round tries the
 cheapest dearer edge of every corridor out of the countries whose label fell, until
-none falls. The number of labels does not depend on the number of paths.
+none falls. A country's own label is the price at which its loops close. The number of labels does not depend on the number of paths.
 """
 
 from __future__ import annotations
@@ -40,27 +40,34 @@ def loop_starts(edges: DataFrame, state_dir: str | None = None) -> DataFrame:
     corridors = written(offers.groupBy("origin", "destination").agg(F.min("price").alias("lowest"), F.max("price").alias("highest")), "corridors")
 
     fallen = corridors.select(F.col("origin").alias("start"), F.col("destination").alias("at"), F.col("lowest").alias("price"))
-    known, closings, hops = fallen, [], 1
+    known, first_closings, hops = fallen, [], 1
     while not fallen.isEmpty():
         hops += 1
-        onward = fallen.join(corridors, (F.col("at") == F.col("origin")) & (F.col("price") < F.col("highest")))
+        label = known.select("start", F.col("at").alias("destination"), F.col("price").alias("label"))
+        onward = (
+            fallen.where("at != start")
+            .join(corridors, (F.col("at") == F.col("origin")) & (F.col("price") < F.col("highest")))
+            .join(label, ["start", "destination"], "left")
+            # An edge above both prices cannot lower a label that is not above them.
+            .where(F.col("label").isNull() | (F.col("label") > F.greatest("price", "lowest")))
+        )
         reached = cheapest_above(onward.select("start", "origin", "destination", "price"), offers, ["origin", "destination"])
         reached = reached.groupBy("start", F.col("destination").alias("at")).agg(F.min("offer.price").alias("price"))
-        reached = written(reached, f"hops={hops}")
-        closings.append(reached.where("start = at").select("start", F.lit(hops).alias("hops"), "price"))
         labels = (
             known.withColumn("old", F.col("price"))
-            .unionByName(reached.where("start != at").withColumn("old", F.lit(None).cast(PRICE)))
+            .unionByName(reached.withColumn("old", F.lit(None).cast(PRICE)))
             .groupBy("start", "at")
             .agg(F.min("price").alias("price"), F.min("old").alias("old"))
         )
-        labels = written(labels, f"labels={hops}")
+        labels = written(labels, f"hops={hops}")
         known = labels.drop("old")
         fallen = labels.where("old is null or price < old").drop("old")
+        first_closings.append(labels.where("start = at and old is null").select("start", F.lit(hops).alias("fewest_hops")))
 
-    if not closings:
+    if not first_closings:
         return spark.createDataFrame([], "code string, fewest_hops int, lowest_close decimal(18,2), highest_close decimal(18,2)")
     back = corridors.select(F.col("origin").alias("at"), F.col("destination").alias("start"), "highest")
     dearest = known.join(back, ["start", "at"]).where(F.col("highest") > F.col("price")).groupBy("start").agg(F.max("highest").alias("highest_close"))
-    first = reduce(DataFrame.unionByName, closings).groupBy("start").agg(F.min("hops").alias("fewest_hops"), F.min("price").alias("lowest_close"))
+    closed = known.where("start = at").select("start", F.col("price").alias("lowest_close"))
+    first = reduce(DataFrame.unionByName, first_closings).join(closed, "start")
     return first.join(dearest, "start").select(F.col("start").alias("code"), "fewest_hops", "lowest_close", "highest_close")
