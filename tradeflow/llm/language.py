@@ -24,7 +24,7 @@ from tradeflow.plans.tables import read_table
 WINDOW = 256
 PASSAGE_CHARS = 1500
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
 #: A-Z count as a-z, and all digits are one character.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
@@ -37,6 +37,11 @@ class LanguageModel:
     net: ByteConvNet
 
 
+def has_letter(text: str) -> bool:
+    """True when some character is a letter; numbers such as ½, ² and Ⅷ are none."""
+    return any(match[0].isalpha() for match in _WORD_CHARACTER.finditer(text))
+
+
 def text_windows(text: str, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """The whole text as rows of ``size`` bytes, the last one filled up with zeros, and their lengths."""
     data = _FOLD[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
@@ -91,7 +96,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
         for texts in batches:
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             for i, text in enumerate(texts):
-                if model.languages and isinstance(text, str) and _LETTER.search(text):
+                if model.languages and isinstance(text, str) and has_letter(text):
                     windows, lengths = text_windows(text)
                     odds = np.average(model.net.predict(windows), axis=0, weights=lengths)
                     names[i], scores[i] = model.languages[int(odds.argmax())], min(1.0, float(odds.max()))
