@@ -15,6 +15,7 @@ from tradeflow.llm.packing import ChunkTokenizer, combinations, non_negative_lea
 ODD_TEXTS = [
     "", " ", "It's a Test, isn't it?!", "'tis ''s word's", "(quoted) -- A!! b&&& ...", "<|endoftext|> and <|startoftext|>x", "a\x1cb \x1d!\x1f!",
     "ΟΔΟΣ İstanbul ÅNGSTRÖM é Å", "x y\u0085z w", "123 4.5e6 ½ ² Ⅷ", "日本語 テスト", "word, Word. WORD; word", "a" * 5000,
+    "BELEDİYESİ, CUMHURİYETİ. (İ) Iİ!",
 ]
 
 

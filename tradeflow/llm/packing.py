@@ -77,7 +77,8 @@ class ChunkTokenizer:
                 self.recent[chunk] = known
                 continue
             word = chunk.strip(string.punctuation)
-            if word != chunk and word.isalpha() and "'" not in chunk and "<|" not in chunk:
+            # In lower case, a letter such as İ can end in a combining mark, which joins the punctuation after it.
+            if word != chunk and word.lower().isalpha() and "'" not in chunk and "<|" not in chunk:
                 start = chunk.index(word)
                 pieces[chunk] = [p for p in (chunk[:start], word, chunk[start + len(word) :]) if p]
             else:
