@@ -64,6 +64,18 @@ def test_each_notice_is_told_from_its_relatives():
     assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-3-Clause", "CC-BY-NC-4.0", "CC-BY-ND-4.0"} <= names
 
 
+def test_skipped_templates_could_not_have_matched(monkeypatch):
+    rng = random.Random(6)
+    plain, words = LicenceMatcher(TEMPLATES), [w for _, text in TEMPLATES for w in text.split()]
+    made = []
+    for _ in range(150):
+        _, text = rng.choice(TEMPLATES)
+        made.append(" ".join(w if rng.random() > rng.choice([0.02, 0.1, 0.2]) else rng.choice(words) for w in [*rng.choices(words, k=20), *text.split()]))
+    found = [plain.find(text) for text in made]
+    monkeypatch.setattr(LicenceMatcher, "candidates", lambda self, pairs: self.templates)
+    assert found == [plain.find(text) for text in made] and any(found)
+
+
 def test_repeated_lines_stay_where_they_occur_first(spark, texts):
     rng = random.Random(5)
     long = prose(rng, 600)

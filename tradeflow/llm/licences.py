@@ -136,9 +136,13 @@ class LicenceMatcher:
     def __init__(self, templates: list[tuple[str, str]], threshold: float = 0.8):
         self.threshold = threshold
         self.templates = []
+        #: Per bigram, the templates that hold it and how often.
+        self.holders: dict[tuple[str, str], list[tuple[int, int]]] = {}
         hashes = []
         for name, text in templates:
             wanted = Counter(_bigrams([w for w, _, _ in words_of(text)]))
+            for pair, times in wanted.items():
+                self.holders.setdefault(pair, []).append((len(self.templates), times))
             self.templates.append((name, wanted, wanted.total()))
             for _, words, _ in word_hashes([text], ALPHANUMERIC):
                 hashes.append(shingle_hashes(words, 2))
@@ -162,6 +166,14 @@ class LicenceMatcher:
             for i in np.flatnonzero(np.diff(np.searchsorted(hits, bounds)) >= self.fewest):
                 yield first + int(i)
 
+    def candidates(self, pairs: list[tuple[str, str]]) -> list[tuple[str, Counter, int]]:
+        """The templates that share enough bigrams with the whole text to match a stretch of it."""
+        shared = [0] * len(self.templates)
+        for pair, times in Counter(pair for pair in pairs if pair in self.holders).items():
+            for template, wanted in self.holders[pair]:
+                shared[template] += min(times, wanted)
+        return [t for t, most in zip(self.templates, shared) if most >= self.least_shared(t[2]) - 1e-9]
+
     @staticmethod
     def _apart(matches: list[tuple[float, int, int, str, int]]) -> list[tuple[float, int, int, str, int]]:
         """The ``matches`` that overlap none kept before them."""
@@ -181,7 +193,7 @@ class LicenceMatcher:
         words = words_of(text)
         pairs = _bigrams([w for w, _, _ in words])
         matches = []
-        for name, wanted, size in self.templates:
+        for name, wanted, size in self.candidates(pairs):
             hits = [i for i, pair in enumerate(pairs) if pair in wanted]
             longest = (2 - self.threshold) / self.threshold * size
             own = []
@@ -209,7 +221,8 @@ def find_licences(
 ) -> DataFrame:
     """``docs`` with the column ``licences``: every notice with its score and character positions.
 
-    A text without notices, an empty or a null text has an empty array. Where
+    A text without notices, an empty or a null text has an empty array, and an
+    input column of that name is replaced. Where
     notices overlap, see :meth:`LicenceMatcher.find`.
     """
     matcher = LicenceMatcher(templates or TEMPLATES, threshold)
@@ -222,7 +235,8 @@ def find_licences(
                 out[i] = matcher.find(texts[i])
             yield pd.Series(out, dtype=object)
 
-    return docs.withColumn("licences", F.pandas_udf(scan, FOUND)(F.col(text_column)))
+    # Marked so that a filter on the result does not scan the texts a second time.
+    return docs.withColumn("licences", F.pandas_udf(scan, FOUND).asNondeterministic()(F.col(text_column)))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
