@@ -9,15 +9,19 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from oracle import _norm
+from oracle import _norm, diff, duck_bag
 from tradeflow.functions.pricing import unit_price
 from tradeflow.sources.graph_store import GraphStore
 from tradeflow.streaming.trades import (
+    ROUND_TRIPS_SQL,
     append_prepared_edges,
     current_corridor_totals,
+    find_round_trips,
+    found_round_trips,
     import_stream,
     keep_corridor_totals,
     read_arriving,
+    round_trips_stream,
 )
 
 
@@ -104,3 +108,18 @@ def test_imported_rows_land_once_with_their_vertices(spark, parts, data_dir, scr
     want_codes = {r.code for r in nodes.collect()}
     want_codes |= {r.origin for r in imported.collect()} | {r.destination for r in imported.collect()}
     assert set(codes) == want_codes
+
+
+def test_round_trips_found_in_waves_equal_those_of_the_whole_table(spark, parts, data_dir, scratch):
+    waves, _ = parts
+    folder, state = f"{scratch}/arriving", f"{scratch}/state"
+    for wave in waves:
+        _arrive(wave, folder)
+        find_round_trips(read_arriving(spark, folder), state)
+    assert len([name for name in os.listdir(f"{state}/trips") if name.startswith("batch=")]) == 3
+    columns = ["id", "at", "price", "opening.id", "opening.at", "opening.price"]
+    in_waves = found_round_trips(spark, state).select(*columns)
+    tables = os.path.join(data_dir, "odd")
+    _, wanted = duck_bag(ROUND_TRIPS_SQL, tables)
+    assert _bag(in_waves) == wanted
+    assert diff(round_trips_stream(spark, tables), ROUND_TRIPS_SQL, tables) == ""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,17 @@ def sample_by_key(df: DataFrame, key: Column, fraction: float, seed: int | str =
 def batch_line_key() -> Column:
     """Edge key of an edge-file line: ``batch_id-line_no``."""
     return F.concat_ws("-", F.col("batch_id").cast("string"), F.col("line_no").cast("string"))
+
+
+def lowest_per_group(df: DataFrame, group: str, key: Column, size: int, seed: int | str = 9) -> DataFrame:
+    """Keep the ``size`` rows of each group whose ``md5(seed:key)`` is lowest, with their ``chance`` of being kept.
+
+    Rows with a null group are left out. A larger ``size`` keeps a superset, and
+    ``1 / chance`` summed over the kept rows of a group gives its number of rows.
+    Every task passes on at most ``size`` rows of a group, however large the group.
+    """
+    rows = df.where(F.col(group).isNotNull())
+    lowest = Window.partitionBy(group).orderBy(F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))))
+    kept = rows.withColumn("_place", F.row_number().over(lowest)).where(F.col("_place") <= size).drop("_place")
+    chance = F.least(F.lit(1.0), F.lit(float(size)) / F.count(F.lit(1))).alias("chance")
+    return kept.join(rows.groupBy(group).agg(chance), group).select(*df.columns, "chance")

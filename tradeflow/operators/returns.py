@@ -1,7 +1,9 @@
-"""The first later and dearer trade back, for every trade.
+"""Price-rising round trips between two countries, traced to their trades.
 
-Trades of a pair are never joined with each other. The highest price of each day
-and month is kept per corridor. A trade first looks through the days left in its
+:func:`first_returns` finds for every trade the first later and dearer trade back,
+:func:`cheapest_openings` the cheapest earlier trade that it brings home. Trades of a pair are never joined with each other.
+
+For returns, the highest price of each day and month is kept per corridor. A trade first looks through the days left in its
 own month, then for the first later month that was dear enough, and then for the
 day in it; only that day's prices are searched. The lists it looks through have one
 entry per day of a month or per month, however many trades there are.
@@ -9,7 +11,7 @@ entry per day of a month or per month, however many trades there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeflow.operators.lookup import cheapest_above
@@ -54,3 +56,28 @@ def first_returns(trades: DataFrame) -> DataFrame:
     return cheapest_above(dated, offers, ["origin", "destination", "day"]).select(
         *columns[:-1], F.col("offer.id").alias("return_id"), F.col("day").alias("return_date"), F.col("offer.price").alias("return_price")
     )
+
+
+def cheapest_openings(trades: DataFrame) -> DataFrame:
+    """``trades`` that close a round trip, each with its cheapest ``opening``.
+
+    ``trades`` has ``id, origin, destination, at, price`` without nulls. An opening runs
+    the other way at an earlier time and a lower price above 0; of equally cheap ones
+    the earliest counts, then the smallest id. ``opening`` is ``(price, at, id)``.
+
+    The cheapest trade so far is a running minimum. It is taken over days first and
+    then within each day, so that the trades of a busy pair spread over tasks.
+    """
+    opening = F.when(F.col("price") > 0, F.struct("price", "at", "id"))
+    forth = F.col("origin") < F.col("destination")
+    ways = {"forth": F.min(F.when(forth, opening)), "back": F.min(F.when(~forth, opening))}
+    keyed = trades.where("origin != destination").withColumns(
+        {"low": F.least("origin", "destination"), "high": F.greatest("origin", "destination"), "day": F.to_date("at")}
+    )
+    before_today = Window.partitionBy("low", "high").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = keyed.groupBy("low", "high", "day").agg(*(cheapest.alias(way) for way, cheapest in ways.items()))
+    days = days.select("low", "high", "day", *(F.min(way).over(before_today).alias(f"{way}_before") for way in ways))
+    today = Window.partitionBy("low", "high", "day").orderBy(F.unix_micros("at")).rangeBetween(Window.unboundedPreceding, -1)
+    found = keyed.withColumns({way: cheapest.over(today) for way, cheapest in ways.items()}).join(days, ["low", "high", "day"])
+    best = F.when(forth, F.least("back", "back_before")).otherwise(F.least("forth", "forth_before"))
+    return found.select(*trades.columns, best.alias("opening")).where(F.col("opening.price") < F.col("price"))

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tradeflow.functions.pricing import UNIT_PRICE_SQL, unit_price
 from tradeflow.operators import transactions as T
 from tradeflow.operators.edges import prepare_edges
+from tradeflow.operators.returns import cheapest_openings
 from tradeflow.session import is_file, list_dirs, new_state_dir, path_exists
 from tradeflow.sources.graph_store import GraphStore
 
@@ -68,11 +70,13 @@ def corridor_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def _latest_batch_table(spark: SparkSession, folder: str) -> str | None:
+def _latest_batch_table(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
     done = [
         name
         for name in list_dirs(spark, folder)
-        if name.startswith("batch=") and path_exists(spark, f"{folder}/{name}/_SUCCESS")
+        if name.startswith("batch=")
+        and (before is None or int(name.split("=", 1)[1]) < before)
+        and path_exists(spark, f"{folder}/{name}/_SUCCESS")
     ]
     if not done:
         return None
@@ -184,3 +188,72 @@ def import_trades_stream(spark: SparkSession, tables_dir: str, state_dir: str |
     store = GraphStore(spark, f"{state}/graph", *tables)
     import_stream(read_arriving(spark, f"{tables_dir.rstrip('/')}/trade_rows.parquet"), store, state)
     return store.edges().select(*EDGE_COLUMNS)
+
+
+# -- round trips closed by arriving rows -------------------------------------------
+
+
+def find_round_trips(rows: DataFrame, state_dir: str) -> None:
+    """Append to ``state_dir/trips`` every trade of a stream that closes a price-rising round trip.
+
+    Rows must arrive in the order of ``ingested_at``. All that later batches need to know
+    of a corridor is its cheapest trade so far, once over all times before the newest
+    and once at the newest, which rows of the next batch may share. Both are written
+    per batch under ``state_dir/cheapest``. A batch that is replayed after a stop reads
+    what the batch before it left and writes its own folders again.
+    """
+    spark = rows.sparkSession
+
+    def find_in_batch(frame: DataFrame, batch_id: int) -> None:
+        usable = T.drop_zero_quantity(frame.dropna(subset=["id", "origin", "destination", "price", "ingested_at"]))
+        price = unit_price("price", "quantity").alias("price")
+        trades = usable.select("id", "origin", "destination", F.col("ingested_at").alias("at"), price, F.lit(True).alias("new"))
+        if (earlier := _latest_batch_table(spark, f"{state_dir}/cheapest", before=batch_id)) is not None:
+            trades = trades.unionByName(spark.read.schema(trades.schema).parquet(earlier))
+        trades.persist()
+        try:
+            cheapest_openings(trades).where("new").drop("new").write.mode("overwrite").parquet(f"{state_dir}/trips/batch={batch_id}")
+            newest = trades.agg(F.max("at")).first()[0]
+            corridors = trades.where("price > 0").groupBy("origin", "destination", F.col("at") == F.lit(newest))
+            kept = corridors.agg(F.min(F.struct("price", "at", "id")).alias("trade"))
+            kept.select("trade.id", "origin", "destination", "trade.at", "trade.price", F.lit(False).alias("new")).write.mode(
+                "overwrite"
+            ).parquet(f"{state_dir}/cheapest/batch={batch_id}")
+        finally:
+            trades.unpersist()
+
+    run_until_caught_up(rows.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(find_in_batch))
+
+
+def found_round_trips(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The round trips that :func:`find_round_trips` has written so far."""
+    trip = "id string, origin string, destination string, at timestamp, price decimal(18,2), opening struct<price: decimal(18,2), at: timestamp, id: string>"
+    if not path_exists(spark, f"{state_dir}/trips"):
+        return spark.createDataFrame([], trip)
+    return spark.read.schema(trip).parquet(f"{state_dir}/trips")
+
+
+def round_trips_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the transaction table and report each trade that closes a round trip, with its cheapest opening."""
+    state = state_dir or new_state_dir(spark, "round_trips_stream")
+    find_round_trips(read_arriving(spark, f"{tables_dir.rstrip('/')}/trade_rows.parquet"), state)
+    return found_round_trips(spark, state).select(
+        "id",
+        F.col("at").alias("ingested_at"),
+        F.col("price").alias("unit_price"),
+        F.col("opening.id").alias("opening_id"),
+        F.col("opening.at").alias("opened_at"),
+        F.col("opening.price").alias("opening_price"),
+    )
+
+
+ROUND_TRIPS_SQL = f"""
+WITH trades AS (
+  SELECT id, origin, destination, ingested_at, {UNIT_PRICE_SQL} AS unit_price FROM trade_rows
+  WHERE quantity <> 0 AND price IS NOT NULL AND origin <> destination
+), numbered AS (SELECT *, row_number() OVER () AS n FROM trades)
+SELECT a.id, a.ingested_at, a.unit_price, b.id AS opening_id, b.ingested_at AS opened_at, b.unit_price AS opening_price
+FROM numbered a JOIN trades b ON a.origin = b.destination AND a.destination = b.origin
+WHERE b.unit_price > 0 AND b.ingested_at < a.ingested_at AND b.unit_price < a.unit_price
+QUALIFY row_number() OVER (PARTITION BY a.n ORDER BY b.unit_price, b.ingested_at, b.id) = 1
+"""
