@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 import pytest
 from pyspark.sql import Row
@@ -12,12 +13,13 @@ from tradeflow.schemas import TRANSACTION_CSV
 from tradeflow.sources.csv_files import (
     read_edge_list,
     read_edges_csv,
+    read_transactions_csv,
     read_transactions_csv_exact,
     write_edge_list,
     write_edges_csv,
     write_transactions_csv,
 )
-from tradeflow.sources.csv_lines import malformed_records, parse_transaction_lines, valid_transactions
+from tradeflow.sources.csv_lines import malformed_records, parse_transaction_lines, read_lines, valid_transactions
 from tradeflow.sources.synthetic import generate_transactions
 
 HEADER = "tid,origin,destination,description,price,quantity,transaction_date"
@@ -176,3 +178,30 @@ def test_codes_with_a_line_break_are_not_well_formed(spark):
 
     rows = spark.createDataFrame([("FRA",), ("FRA\n",), ("fra",), (None,)], "code string")
     assert [r[0] for r in rows.select(is_well_formed_code(rows["code"])).collect()] == [True, False, False, False]
+
+
+def test_files_cut_into_splits_give_the_records_of_whole_files(spark, scratch):
+    """The transactions are made up; some descriptions hold line breaks, quotes and commas."""
+    header = "tid,origin,destination,description,price,quantity,transaction_date"
+    texts = {
+        "a.csv": "\n".join([header, *(f'{i},FRA,DEU,"line {i}\nbreak ""{i}"", x",{i * 7},{i % 5},2020-01-02\r' for i in range(900)), "bad,line", ""]),
+        "b.csv": header + "\n1,FRA,DEU,x,5,1,2020-01-02",
+        "empty.csv": "",
+    }
+    os.makedirs(f"{scratch}/files")
+    for name, text in texts.items():
+        with open(f"{scratch}/files/{name}", "w", newline="") as out:
+            out.write(text)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3000")
+    try:
+        cut = read_lines(spark, f"{scratch}/files").collect()
+        records = read_transactions_csv(spark, f"{scratch}/files").drop("file_name").collect()
+    finally:
+        spark.conf.set(setting, before)
+    wanted = [(name, i + 1, line) for name, text in texts.items() if text for i, line in enumerate(text.removesuffix("\n").split("\n"))]
+    assert sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in cut) == sorted(wanted)
+    whole = parse_transaction_lines(spark.createDataFrame(wanted, "file_name string, line_no long, line string")).drop("file_name")
+    assert sorted(records, key=str) == sorted(whole.collect(), key=str)
+    assert sum(r.kind == "valid" for r in records) == 901

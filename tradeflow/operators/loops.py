@@ -91,40 +91,6 @@ def seed_paths(edges: DataFrame) -> DataFrame:
     )
 
 
-def extend_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Extend each path along every edge out of its head priced strictly above its last step."""
-    e = loop_edges(edges).select(
-        F.col("origin").alias("_e_origin"),
-        F.col("destination").alias("_e_dest"),
-        F.col("price").alias("_e_price"),
-        F.col("quantity").alias("_e_qty"),
-    )
-    joined = paths.join(
-        e, (F.col("head") == F.col("_e_origin")) & (F.col("_e_price") > F.col("last_price"))
-    )
-    return joined.select(
-        "start",
-        F.col("_e_dest").alias("head"),
-        (F.col("hops") + 1).alias("hops"),
-        F.col("_e_price").alias("last_price"),
-        F.array_append(
-            F.col("steps"), _step(F.col("_e_origin"), F.col("_e_price"), F.col("_e_qty"))
-        ).alias("steps"),
-    )
-
-
-def closed_loops(paths: DataFrame) -> DataFrame:
-    """Paths of two or more hops back at their start, as loops."""
-    return paths.where((F.col("head") == F.col("start")) & (F.col("hops") >= 2)).select(
-        "start", "hops", "steps"
-    )
-
-
-def open_paths(paths: DataFrame) -> DataFrame:
-    """Paths whose head is a vertex they have not visited (drops inner loops and self-edges)."""
-    return paths.where(~F.array_contains(F.col("steps.vertex"), F.col("head")))
-
-
 @dataclass
 class HopCount:
     hops: int

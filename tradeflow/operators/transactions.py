@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeflow.functions.codes import is_well_formed_code
-from tradeflow.functions.pricing import unit_price
 
 
 def _as_date(value: str | dt.date) -> dt.date:
@@ -49,11 +48,6 @@ def drop_zero_quantity(df: DataFrame) -> DataFrame:
     return df.where(F.col("quantity").isNotNull() & (F.col("quantity") != 0))
 
 
-def with_unit_price(df: DataFrame, total: str = "price", out: str = "price") -> DataFrame:
-    """Replace the total price by ``round(total / quantity, 2)`` (see :mod:`tradeflow.functions.pricing`)."""
-    return df.withColumn(out, unit_price(total, "quantity"))
-
-
 def to_stored_edges(df: DataFrame, default_unit: str | None = None) -> DataFrame:
     """Project transactions to stored-graph edges; the price stays a total.
 
