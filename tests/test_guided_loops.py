@@ -7,8 +7,10 @@ import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
+from tradeflow.operators import guided_loops, task_loops
 from tradeflow.operators.guided_loops import loop_profits, loop_steps
 from tradeflow.operators.loops import PathLimitExceeded
 from tradeflow.plans.edge_files import edge_file_loops
@@ -85,6 +87,34 @@ def test_edge_list_files(spark, scratch):
     assert spark.read.text(os.path.join(scratch, "report")).count() == loops.count() > 0
 
 
+def test_large_graphs_are_searched_by_joins_with_the_same_loops(spark, monkeypatch):
+    rows = made_edges(5, files=2) + [(7, "A", "B", Decimal("1.00"), 3), (7, "B", "A", Decimal("2.00"), 4)]
+    monkeypatch.setattr(guided_loops, "TASK_EDGES", 10)
+    assert bag(loop_steps(spark.createDataFrame(rows, SCHEMA), "batch_id")) == all_loops(rows)
+
+
+def test_every_graph_has_the_whole_limit_to_itself(spark):
+    rows = [(file, o, d, Decimal(n), 1) for file in range(8) for n, (o, d) in enumerate(zip("ABCDE", "BCDEA"), 1)]
+    loops = loop_steps(spark.createDataFrame(rows, SCHEMA), "batch_id", max_paths=1)
+    assert bag(loops) == all_loops(rows)
+
+
+def test_paths_are_extended_in_blocks_and_long_searches_are_counted_first(monkeypatch):
+    pairs = [(o, d) for o in range(6) for d in range(6) if o != d]
+    origin, destination = (np.array(ends) for ends in zip(*pairs))
+    price = np.random.default_rng(1).permutation(len(pairs)) % 9 + 1
+    order = np.lexsort((price, origin))
+    edges = origin[order], destination[order], price[order]
+
+    def found():
+        return Counter(tuple(row) for loops in task_loops._within_limit(lambda: task_loops.rising_loops(*edges, 1000)) for row in loops.tolist())
+
+    wanted = found()
+    for name in ("BLOCK", "WAYS", "HELD"):
+        monkeypatch.setattr(task_loops, name, 3)
+    assert found() == wanted and max(map(len, wanted)) > 3
+
+
 def test_search_fails_beyond_its_limit_and_takes_empty_tables(spark):
     edges = spark.createDataFrame(made_edges(1), SCHEMA)
     with pytest.raises(PathLimitExceeded):
