@@ -14,6 +14,7 @@ from tradeflow.operators import guided_loops, task_loops
 from tradeflow.operators.guided_loops import loop_profits, loop_steps
 from tradeflow.operators.loops import PathLimitExceeded
 from tradeflow.plans.edge_files import edge_file_loops
+from tradeflow.plans.loops import stored_graph_loops
 from tradeflow.sources.csv_files import write_edge_list
 
 SCHEMA = "batch_id long, origin string, destination string, price decimal(18,2), quantity long"
@@ -121,3 +122,14 @@ def test_search_fails_beyond_its_limit_and_takes_empty_tables(spark):
         loop_steps(edges, "batch_id", max_paths=3)
     assert loop_steps(edges.limit(0), "batch_id").count() == 0
     assert loop_profits(edges.limit(0), "batch_id").count() == 0
+
+
+def test_stored_graph_search_counts_only_paths_that_can_close(spark, scratch):
+    ends = [("A", "B", 1), ("B", "A", 2)] + [("A", f"X{k}", 1) for k in range(5)]
+    rows = [(f"edge {k}", o, d, price, 1) for k, (o, d, price) in enumerate(ends)]
+    spark.createDataFrame(rows, "edge_id string, origin string, destination string, price long, quantity long").write.parquet(
+        os.path.join(scratch, "graph_edges.parquet")
+    )
+    assert [(r.start, r.hops) for r in stored_graph_loops(spark, scratch, fraction=1.0, max_paths=3).collect()] == [("A", 2)]
+    with pytest.raises(PathLimitExceeded):
+        stored_graph_loops(spark, scratch, fraction=1.0, max_paths=0)
