@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 from collections import defaultdict
 from decimal import Decimal
 
@@ -53,3 +54,16 @@ def test_first_returns_equal_a_search_over_all_pairs(spark):
 def test_return_trades_equal_their_statement(spark, data_dir, folder):
     tables = os.path.join(data_dir, folder)
     assert diff(trades.trace_return_trades(spark, tables), trades.TRACE_RETURN_TRADES_SQL, tables) == ""
+
+
+def test_trades_are_shuffled_without_the_lists_they_look_through(spark, capsys):
+    trades = spark.createDataFrame([], "id string, origin string, destination string, date date, price decimal(18,2)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first_returns(trades).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput[^:]*: (.*)", capsys.readouterr().out)
+    assert len(shuffled) > 3
+    assert not [columns for columns in shuffled if "id#" in columns and re.search("days#|months#", columns)]

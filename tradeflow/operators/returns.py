@@ -40,16 +40,12 @@ def first_returns(trades: DataFrame) -> DataFrame:
     months = by_month.groupBy("origin", "destination").agg(F.array_sort(F.collect_list(F.struct(F.col("month").alias("at"), "top"))).alias("months"))
 
     asked = trades.where("price > 0").withColumn("month", month)
-    own = asked.join(months, ["origin", "destination"]).join(by_month.drop("top"), ["origin", "destination", "month"], "left")
-    own = own.withColumn("day", _first("days", F.col("date"), F.col("price"))).withColumn(
-        "month", F.when(F.col("day").isNull(), _first("months", F.col("month"), F.col("price")))
-    )
-    later = (
-        own.where("day is null and month is not null")
-        .drop("days", "months", "day")
-        .join(by_month.drop("top"), ["origin", "destination", "month"])
-        .withColumn("day", _first("days", F.col("date"), F.col("price")))
-    )
+    days = by_month.drop("top")
+    # Each list is read and dropped right after its join: the next shuffle moves trades, not lists.
+    own = asked.join(days, ["origin", "destination", "month"], "left").withColumn("day", _first("days", F.col("date"), F.col("price"))).drop("days")
+    waiting = own.where("day is null").drop("day").join(months, ["origin", "destination"])
+    waiting = waiting.withColumn("month", _first("months", F.col("month"), F.col("price"))).drop("months").where("month is not null")
+    later = waiting.join(days, ["origin", "destination", "month"]).withColumn("day", _first("days", F.col("date"), F.col("price")))
     columns = ["id", "origin", "destination", "date", "price", "day"]
     dated = own.where("day is not null").select(*columns).unionByName(later.select(*columns))
     offers = back.withColumnRenamed("date", "day")
