@@ -10,8 +10,9 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tradeflow.functions.formatting import loop_line
+from tradeflow.functions.formatting import loop_line, price_text
 from tradeflow.operators.loops import (
     PathLimitExceeded,
     find_loops,
@@ -218,6 +219,13 @@ def test_report_line_format(spark):
     assert [r[0] for r in lines] == ["FRA (1.5, 10) -> DEU (2.0, 7) -> FRA"]
 
 
+def test_prices_show_as_short_decimals(spark):
+    prices = ["2.00", "12.30", "12.35", "-0.50", "0.05", "1234567890123456.70", None]
+    table = spark.createDataFrame([(p and decimal.Decimal(p),) for p in prices], "price decimal(18,2)").coalesce(1)
+    shown = [r[0] for r in table.select(price_text(F.col("price"))).collect()]
+    assert shown == ["2.0", "12.3", "12.35", "-0.5", "0.05", "1234567890123456.7", None]
+
+
 def test_loop_markups_hand_case(spark):
     rows = [
         ("A", "B", decimal.Decimal("1.50"), 10),
