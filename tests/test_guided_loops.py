@@ -108,7 +108,7 @@ def test_paths_are_extended_in_blocks_and_long_searches_are_counted_first(monkey
     edges = origin[order], destination[order], price[order]
 
     def found():
-        return Counter(tuple(row) for loops in task_loops._within_limit(lambda: task_loops.rising_loops(*edges, 1000)) for row in loops.tolist())
+        return Counter(tuple(row) for loops in task_loops._within_limit(lambda max_hops: task_loops.rising_loops(*edges, 1000, max_hops)) for row in loops.tolist())
 
     wanted = found()
     for name in ("BLOCK", "WAYS", "HELD"):
