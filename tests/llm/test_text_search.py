@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from tradeflow.llm import line_dedup
 from tradeflow.llm.components import connected_components
 from tradeflow.llm.decontamination import BenchmarkIndex, find_benchmark_passages
 from tradeflow.llm.licences import TEMPLATES, LicenceMatcher, find_licences
@@ -140,6 +143,21 @@ def test_near_lines_of_every_length_are_found(spark, texts):
     assert 0.98 * near <= len(dropped) <= near
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_near_lines_are_found_among_many_that_share_a_phrase(spark, texts, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK", block)
+    rng = random.Random(11)
+    phrase = " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(15))
+    rows = []
+    for k in range(30):
+        own = rng.choices("ijklmnopqrstuvw", k=70)
+        edited = ["z" if i % 5 == 2 else letter for i, letter in enumerate(own)]
+        rows += [(2 * k, f"{phrase} {''.join(own)}"), (2 * k + 1, f"{phrase} {''.join(edited)}")]
+    rows = [(i, f"{text} {phrase[:20]}") for i, text in rows]
+    got = {r.doc_id: r.lines_dropped for r in drop_repeated_lines(spark, texts(rows)).collect()}
+    assert got == {i: i % 2 for i, _ in rows}
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     rng = random.Random(6)
     order = list(range(60))
