@@ -158,6 +158,33 @@ def test_near_lines_are_found_among_many_that_share_a_phrase(spark, texts, monke
     assert got == {i: i % 2 for i, _ in rows}
 
 
+def test_lines_are_compared_only_where_a_phrase_stands_alike(spark, texts, monkeypatch):
+    rng = random.Random(12)
+    phrase = "an invented phrase that many lines contain"
+    own = "".join(rng.choices("abcdefgh", k=300))
+    rows = []
+    for k in range(20):
+        letters = "".join(rng.sample(own, len(own)))
+        rows.append((k, f"{letters[: 15 * k]} {phrase} {letters[15 * k :]}"))
+    rows.append((20, rows[7][1][:-3] + "xyz"))
+    compared, confirmed = [], line_dedup._confirmed
+
+    def counted(spark, docs, nodes, pairs, similarity):
+        compared.append(pairs.distinct().count())
+        return confirmed(spark, docs, nodes, pairs, similarity)
+
+    monkeypatch.setattr(line_dedup, "_confirmed", counted)
+    assert {r.doc_id for r in drop_repeated_lines(spark, texts(rows)).collect() if r.lines_dropped} == {20}
+    assert sum(compared) < 60
+
+
+def test_replaced_characters_never_fall_short_of_the_edits(spark):
+    rows = [("one two three", "one too three", 3), ("a b", "a b", 0), ("a b c", "a b", None), ("ab c", "a c", 2), ("a", "a b", None)]
+    made = spark.createDataFrame(rows, "a string, b string, expected int")
+    got = made.select("expected", line_dedup._replaced_characters(made["a"], made["b"]).alias("n")).collect()
+    assert [r.n for r in got] == [r.expected for r in got]
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     rng = random.Random(6)
     order = list(range(60))
